@@ -96,7 +96,10 @@ class Replay:
 
     @cached_property
     def attempts(self) -> DataFrame:
-        return attempts(self.discovered, self.decodes, self.rules)
+        """Every file attempt with its outcome; staged, as the registry, the
+        child tables and most reports all start from it."""
+        rows = attempts(self.discovered, self.decodes, self.rules)
+        return stage(rows, "attempts") if self.staged else rows
 
     # ---- registry ---------------------------------------------------------
     @cached_property
@@ -129,18 +132,23 @@ class Replay:
         return ok.join(self.file_ids.select("file_path", "FileId"), "file_path")
 
     # ---- child tables -----------------------------------------------------
-    def child_rows(self, table: str) -> DataFrame:
-        """Final rows of a child table: each file's last successful load."""
+    def child_rows(self, table: str, winners: DataFrame | None = None) -> DataFrame:
+        """Final rows of a child table: each file's last successful load.
+
+        ``winners`` (run_id, file_path, FileId) names the decode that supplies
+        each file's rows; by default each file's last successful run here.
+        """
+        winners = self.winners if winners is None else winners
         if table == "ModelTables":
             rows = self.model_tables
         elif table == "ModelMetadata":
             rows = self.normalized["metadata"].unionByName(self.metadata_dict, allowMissingColumns=True)
         elif table == "ModelRawExtracts":
             rows = N.raw_extract_rows(self.normalized_all.join(
-                self.winners.select(*DECODE_KEYS), DECODE_KEYS, "left_semi"))
+                winners.select(*DECODE_KEYS), DECODE_KEYS, "left_semi"))
         else:
             rows = self.normalized[N.TABLE_EXTRACT[table]]
-        j = rows.join(self.winners, DECODE_KEYS)
+        j = rows.join(winners.select(*DECODE_KEYS, "FileId"), DECODE_KEYS)
         idc = CATALOG_SCHEMAS[table].fields[0].name
         return conform(j.withColumn(idc, child_id()), table)
 

@@ -8,6 +8,7 @@ cannot change them) are written below the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises when the session has none: a machine-local fallback would break on
     a cluster, where any executor may need to read what another wrote.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    directory = sc.getCheckpointDir()
     if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
+        directory = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        if not directory and sc.master.startswith("local"):
+            # A single-machine session has no shared storage to name; a
+            # private folder on this machine serves every task.
+            directory = tempfile.mkdtemp(prefix="modelcatalog-")
         if directory:
-            spark.sparkContext.setCheckpointDir(directory)
-            directory = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(directory)
+            directory = sc.getCheckpointDir()
     if not directory:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; the catalog jobs need a shared "

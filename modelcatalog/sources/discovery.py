@@ -25,13 +25,18 @@ def listed_files(file_listings: DataFrame) -> DataFrame:
     """One row per (run_id, file_path) of the listing, content reduced to its hash.
 
     Repeated listing rows are copies of each other, so any one of them stands
-    for all.
+    for all. Listings that arrive already fingerprinted (``FileHash``,
+    ``readable`` instead of ``content``) are taken as they are.
     """
-    return (file_listings
-            .select("run_id", "file_path", "file_size", "modified_at",
-                    content_hash(F.col("content")).alias("FileHash"),
-                    F.col("content").isNotNull().alias("readable"))
-            .dropDuplicates(["run_id", "file_path"]))
+    if "content" in file_listings.columns:
+        fingerprinted = file_listings.select(
+            "run_id", "file_path", "file_size", "modified_at",
+            content_hash(F.col("content")).alias("FileHash"),
+            F.col("content").isNotNull().alias("readable"))
+    else:
+        fingerprinted = file_listings.select("run_id", "file_path", "file_size", "modified_at",
+                                             "FileHash", "readable")
+    return fingerprinted.dropDuplicates(["run_id", "file_path"])
 
 
 def selects(scan_runs: DataFrame, listings: DataFrame) -> DataFrame:
