@@ -115,23 +115,31 @@ def run_ids(inputs: ScanInputs) -> list[int]:
             .orderBy("run_id").collect()]
 
 
-def apply_run(catalog: dict[str, DataFrame], inputs: ScanInputs, run_id: int,
+def apply_run(catalog: dict[str, DataFrame], judged: Replay, run_id: int,
               stop_hook=None) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """The catalog after applying run ``run_id`` to ``catalog``, the run's
-    summary (success, errors, total) and its file attempts."""
-    step = Replay(inputs.only_run(run_id))
-    pending = stage(register_files(catalog[REGISTRY], step.discovered), "registry-pending")
+    summary (success, errors, total) and its file attempts.
+
+    ``judged`` holds the decoded and validated attempts of this run (and
+    possibly of other runs, which are ignored): decoding and validating a
+    file does not depend on the catalog, only registering and replacing do.
+    """
+    tried = judged.attempts.where(F.col("run_id") == F.lit(run_id))
+    pending = stage(register_files(catalog[REGISTRY], tried), "registry-pending")
     if stop_hook:
         stop_hook(("registered", run_id, None))
-    outcomes = step.attempts.select(F.col("file_path").alias("FilePath"), "Status", "ErrorMessage",
-                                    "finished_at")
+    outcomes = tried.select(F.col("file_path").alias("FilePath"), "Status", "ErrorMessage", "finished_at")
     registry = finalize_files(pending, outcomes)
-    succeeded = step.attempts.where(F.col("Status") == "Success").select("run_id", "file_path") \
+    succeeded = tried.where(F.col("Status") == "Success").select("run_id", "file_path") \
         .join(pending.select(F.col("FilePath").alias("file_path"), "FileId"), "file_path")
     out = {REGISTRY: registry}
     for t in CHILD_TABLES:
-        out[t] = replace_children(catalog[t], succeeded, step.child_rows(t, succeeded), t)
-    return out, step.run_summary(), step.attempts
+        out[t] = replace_children(catalog[t], succeeded, judged.child_rows(t, succeeded), t)
+    summary = tried.agg(F.lit(run_id).cast("long").alias("run_id"),
+                        F.count_if(F.col("Status") == "Success").cast("long").alias("success"),
+                        F.count_if(F.col("Status") != "Success").cast("long").alias("errors"),
+                        F.count(F.lit(1)).cast("long").alias("total"))
+    return out, summary, tried
 
 
 def run_transitions(registry_before: DataFrame, step_attempts: DataFrame) -> DataFrame:
@@ -154,11 +162,13 @@ def ingest_runs(inputs: ScanInputs, store: CatalogStore, upto: int | None = None
     """
     last = store.last_commit()
     done = last[1] if last else 0
-    for run_id in run_ids(inputs):
-        if run_id <= done or (upto is not None and run_id > upto):
-            continue
+    pending_runs = [r for r in run_ids(inputs) if r > done and (upto is None or r <= upto)]
+    if not pending_runs:
+        return store
+    judged = Replay(inputs.runs_between(done, upto))
+    for run_id in pending_runs:
         before = store.read()
-        catalog, summary, tried = apply_run(before, inputs, run_id, stop_hook)
+        catalog, summary, tried = apply_run(before, judged, run_id, stop_hook)
         if transitions_root:
             run_transitions(before[REGISTRY], tried).drop("run_id") \
                 .write.mode("overwrite").parquet(f"{transitions_root}/run_id={run_id}")

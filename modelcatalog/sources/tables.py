@@ -38,6 +38,16 @@ class ScanInputs:
                        decoded_models=self.decoded_models.where(keep),
                        extract_records=self.extract_records.where(keep))
 
+    def runs_between(self, after: int, upto: int | None = None) -> "ScanInputs":
+        """The inputs of runs after ``after`` and up to ``upto`` (inclusive)."""
+        keep = F.col("run_id") > F.lit(after)
+        if upto is not None:
+            keep = keep & (F.col("run_id") <= F.lit(upto))
+        return replace(self, scan_runs=self.scan_runs.where(keep),
+                       file_listings=self.file_listings.where(keep),
+                       decoded_models=self.decoded_models.where(keep),
+                       extract_records=self.extract_records.where(keep))
+
     def only_run(self, run_id: int) -> "ScanInputs":
         """The inputs of a single run."""
         keep = F.col("run_id") == F.lit(run_id)
