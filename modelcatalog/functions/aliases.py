@@ -98,3 +98,24 @@ def resolve(entries: Column, aliases: list[str]) -> Column:
 
     picks = [F.try_element_at(F.filter(entries, matches(a)), F.lit(-1)) for a in aliases]
     return picks[0] if len(picks) == 1 else F.coalesce(*picks)
+
+
+def reversed_lower_keys(fields: Column) -> Column:
+    """The record's keys lower-cased, last key first. Built once per record;
+    a position in it counts from the record's end, so the first match is the
+    last key of its spelling."""
+    return F.reverse(F.transform(F.map_keys(fields), lambda k: F.lower(k)))
+
+
+def resolve_position(rev_keys: Column, aliases: list[str]) -> Column:
+    """1-based position, in ``rev_keys``, of the winning key for ``aliases``;
+    NULL when no key matches any alias."""
+    hits = [F.array_position(rev_keys, F.lit(a.lower())) for a in aliases]
+    picks = [F.when(h > 0, h) for h in hits]
+    return picks[0] if len(picks) == 1 else F.coalesce(*picks)
+
+
+def value_at(values: Column, position: Column) -> Column:
+    """The value of the key at ``position`` of the reversed key list."""
+    index = (F.size(values) - position + F.lit(1)).cast("int")
+    return F.when(position.isNotNull(), F.element_at(values, index))

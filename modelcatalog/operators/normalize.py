@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelcatalog.functions import values as V
-from modelcatalog.functions.aliases import ARCHIVED_EXTRACTS, EXTRACT_FIELDS, lowered_entries, resolve
+from modelcatalog.functions.aliases import (ARCHIVED_EXTRACTS, EXTRACT_FIELDS, resolve_position,
+                                            reversed_lower_keys, value_at)
 from modelcatalog.functions.text import utf16_length
 from modelcatalog.schemas import TEXT_LIMITS, required_columns
 
@@ -87,20 +88,22 @@ def normalize_records(parsed: DataFrame) -> DataFrame:
     keys = [*DECODE_KEYS, "extract_name", "row_ord", "record"]
     ex = F.col("extract_name")
     base = parsed.select(*keys, F.col("fields").isNotNull().alias("_valid"),
-                         lowered_entries(F.col("fields")).alias("_e"))
+                         reversed_lower_keys(F.col("fields")).alias("_keys"),
+                         F.map_values("fields").alias("_vals"))
     targets = [(e, i, t, aliases, conv) for e, spec in EXTRACT_FIELDS.items()
                for i, (t, aliases, conv) in enumerate(spec)]
 
     def tag(e: str, i: int) -> str:
         return f"{e}__{i}"
 
-    picked = base.select(*keys, "_valid", *[
-        F.when(ex == e, resolve(F.col("_e"), aliases)).alias("_r_" + tag(e, i))
+    picked = base.select(*keys, "_valid", "_vals", *[
+        F.when(ex == e, resolve_position(F.col("_keys"), aliases)).alias("_pos_" + tag(e, i))
         for e, i, _, aliases, _ in targets])
-    typed = picked.select(*keys, "_valid", *[c for e, i, *_ in targets for c in (
-        F.col("_r_" + tag(e, i)).isNotNull().alias("_p_" + tag(e, i)),
-        F.col("_r_" + tag(e, i) + ".value").alias("_v_" + tag(e, i)),
-        V.kind(F.col("_r_" + tag(e, i) + ".value")).alias("_k_" + tag(e, i)))])
+    valued = picked.select(*keys, "_valid", *[c for e, i, *_ in targets for c in (
+        F.col("_pos_" + tag(e, i)).isNotNull().alias("_p_" + tag(e, i)),
+        value_at(F.col("_vals"), F.col("_pos_" + tag(e, i))).alias("_v_" + tag(e, i)))])
+    typed = valued.select("*", *[V.kind(F.col("_v_" + tag(e, i))).alias("_k_" + tag(e, i))
+                                 for e, i, *_ in targets])
 
     converted_cols = []
     check_cols = []

@@ -14,6 +14,7 @@ committed run, and re-applying a committed run changes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ COMMITS = "_commits"
 SUMMARY = "_summary"
 COMMIT_SCHEMA = "version long, run_id long, registry_rows long"
 SUMMARY_SCHEMA = "run_id long, success long, errors long, total long"
+WRITE_PARALLELISM = 4
 
 
 class StopRequested(RuntimeError):
@@ -98,10 +100,20 @@ class CatalogStore:
         last = self.last_commit()
         version = (last[0] + 1) if last else 1
         base = self.version_path(version)
-        for t in CHILD_TABLES + [REGISTRY]:
+
+        def write_table(t: str) -> str:
             conform(catalog[t], t).write.mode("overwrite").parquet(f"{base}/{t}")
-            if stop_hook:
-                stop_hook(("wrote", run_id, t))
+            return t
+
+        # The child tables are independent Spark jobs; submitting them
+        # together keeps the executors busy. The registry follows them.
+        with ThreadPoolExecutor(max_workers=WRITE_PARALLELISM) as pool:
+            for t in pool.map(write_table, CHILD_TABLES):
+                if stop_hook:
+                    stop_hook(("wrote", run_id, t))
+        write_table(REGISTRY)
+        if stop_hook:
+            stop_hook(("wrote", run_id, REGISTRY))
         summary.write.mode("overwrite").parquet(f"{base}/{SUMMARY}")
         registry_rows = self.spark.read.parquet(f"{base}/{REGISTRY}").count()
         self.spark.createDataFrame([(version, run_id, registry_rows)], COMMIT_SCHEMA) \
