@@ -71,39 +71,64 @@ def minhash_signatures(sets: DataFrame, num_hashes: int) -> DataFrame:
     return agg.select("FileId", F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig"))
 
 
+def set_groups(elems: DataFrame) -> DataFrame:
+    """(FileId, set_id, _size): files grouped by identical element sets.
+
+    The set fingerprint is order-independent and built with map-side
+    aggregation: the element count and the sums of two independent 64-bit
+    hashes of the elements. ``set_id`` is the smallest FileId of the group.
+    """
+    fp = elems.groupBy("FileId").agg(
+        F.count(F.lit(1)).alias("_size"),
+        F.sum(F.xxhash64(F.lit(101), "element").cast("decimal(38,0)")).alias("_s1"),
+        F.sum(F.xxhash64(F.lit(202), "element").cast("decimal(38,0)")).alias("_s2"))
+    reps = fp.groupBy("_size", "_s1", "_s2").agg(F.min("FileId").alias("set_id"))
+    return fp.join(reps, ["_size", "_s1", "_s2"]).select("FileId", "set_id", "_size")
+
+
 def similar_models(columns: DataFrame, threshold: float = 0.9, bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs of reports whose (TableName, ColumnName) sets have Jaccard
     similarity of at least ``threshold``, with their exact similarity.
 
-    Candidates come from banded MinHash: two files become candidates when
-    all ``rows`` hashes of any of ``bands`` bands agree, which for similarity
-    0.9 happens with probability 1 - (1 - 0.9^5)^20 > 0.99999, and only
-    pairs whose set sizes allow the threshold are kept. Every candidate's
-    similarity is then computed exactly, so no pair below ``threshold`` is
-    returned.
+    Reports with identical sets are grouped first: their pairs have
+    similarity 1 and are paired once, directly. Candidates between distinct
+    sets come from banded MinHash over one representative per set: two sets
+    become candidates when all ``rows`` hashes of any of ``bands`` bands
+    agree, which for similarity 0.9 happens with probability
+    1 - (1 - 0.9^5)^20 > 0.99999, and only pairs whose set sizes allow the
+    threshold are kept. Every candidate's similarity is then computed
+    exactly, so no pair below ``threshold`` is returned.
     """
     elems = columns.where(F.col("TableName").isNotNull() & F.col("ColumnName").isNotNull()) \
         .select("FileId", "TableName", "ColumnName").distinct()
     elems = elems.withColumn("element", F.xxhash64("TableName", "ColumnName"))
-    sizes = elems.groupBy("FileId").agg(F.count(F.lit(1)).alias("_size"))
-    sig = minhash_signatures(elems.select("FileId", "element"), bands * rows)
-    sig = sig.join(sizes, "FileId")
+    groups = set_groups(elems.select("FileId", "element"))
+    rep_elems = elems.join(groups.where(F.col("FileId") == F.col("set_id")).select("FileId"), "FileId", "left_semi")
+    sizes = groups.where(F.col("FileId") == F.col("set_id")).select("FileId", "_size")
+    sig = minhash_signatures(rep_elems.select("FileId", "element"), bands * rows).join(sizes, "FileId")
     banded = sig.select("FileId", "_size", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)))).alias("band", "bucket"))
-    a = banded.alias("a")
-    b = banded.alias("b")
-    cand = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                  & (F.col("a.FileId") < F.col("b.FileId"))
-                  & (F.least("a._size", "b._size") >= F.greatest("a._size", "b._size") * F.lit(threshold))) \
-        .select(F.col("a.FileId").alias("FileId_a"), F.col("b.FileId").alias("FileId_b")).distinct()
-    ea = elems.select(F.col("FileId").alias("FileId_a"), "TableName", "ColumnName")
-    eb = elems.select(F.col("FileId").alias("FileId_b"), "TableName", "ColumnName")
-    inter = cand.join(ea, "FileId_a").join(eb, ["FileId_b", "TableName", "ColumnName"]) \
-        .groupBy("FileId_a", "FileId_b").agg(F.count(F.lit(1)).alias("_inter"))
-    sa = sizes.select(F.col("FileId").alias("FileId_a"), F.col("_size").alias("_sa"))
-    sb = sizes.select(F.col("FileId").alias("FileId_b"), F.col("_size").alias("_sb"))
-    j = inter.join(sa, "FileId_a").join(sb, "FileId_b")
+    a = banded.select(F.col("FileId").alias("A"), F.col("_size").alias("_sa"), "band", "bucket")
+    b = banded.select(F.col("FileId").alias("B"), F.col("_size").alias("_sb"), "band", "bucket")
+    cand = a.join(b, ["band", "bucket"]).where(
+        (F.col("A") < F.col("B"))
+        & (F.least("_sa", "_sb") >= F.greatest("_sa", "_sb") * F.lit(threshold))).select("A", "B").distinct()
+    ea = rep_elems.select(F.col("FileId").alias("A"), "TableName", "ColumnName")
+    eb = rep_elems.select(F.col("FileId").alias("B"), "TableName", "ColumnName")
+    inter = cand.join(ea, "A").join(eb, ["B", "TableName", "ColumnName"]) \
+        .groupBy("A", "B").agg(F.count(F.lit(1)).alias("_inter"))
+    sa = sizes.select(F.col("FileId").alias("A"), F.col("_size").alias("_sa"))
+    sb = sizes.select(F.col("FileId").alias("B"), F.col("_size").alias("_sb"))
     sim = F.col("_inter") / (F.col("_sa") + F.col("_sb") - F.col("_inter"))
-    return j.select(F.col("FileId_a").cast("int"), F.col("FileId_b").cast("int"), sim.alias("similarity")) \
+    set_pairs = inter.join(sa, "A").join(sb, "B").select("A", "B", sim.alias("similarity")) \
         .where(F.col("similarity") >= F.lit(threshold))
+    ma = groups.select(F.col("set_id").alias("A"), F.col("FileId").alias("FileId_a"))
+    mb = groups.select(F.col("set_id").alias("B"), F.col("FileId").alias("FileId_b"))
+    between = set_pairs.join(ma, "A").join(mb, "B").select(
+        F.least("FileId_a", "FileId_b").alias("FileId_a"), F.greatest("FileId_a", "FileId_b").alias("FileId_b"),
+        "similarity")
+    within = ma.join(mb.withColumnRenamed("B", "A"), "A").where(F.col("FileId_a") < F.col("FileId_b")) \
+        .select("FileId_a", "FileId_b", F.lit(1.0).alias("similarity"))
+    return between.unionByName(within).select(F.col("FileId_a").cast("int"), F.col("FileId_b").cast("int"),
+                                              "similarity")
