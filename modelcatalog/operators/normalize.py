@@ -12,6 +12,8 @@ in its extract, from which stable catalog ids are derived.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +66,17 @@ def row_rules(table: str, cols: dict[str, Column], integer_checks: list[Column],
     return F.array_compact(F.array(*flags)) if flags else F.array().cast("array<string>")
 
 
+_TYPE_NAMES = {"text": "string", "flag": "boolean", "integer": "bigint", "timestamp": "timestamp_ntz"}
+
+
+def _struct_type(extract: str) -> str:
+    fields = [(t, _TYPE_NAMES[c]) for t, _, c in EXTRACT_FIELDS[extract]]
+    if extract == "statistics":
+        fields = [f for f in fields if f[0] != "TableRowCount"] + [("TableRowCount", "bigint"),
+                                                                   ("TableRowCount_ok", "boolean")]
+    return "struct<" + ", ".join(f"{n}: {t}" for n, t in fields) + ">"
+
+
 def _target_columns(extract: str) -> list[str]:
     cols = [t for t, _, _ in EXTRACT_FIELDS[extract]]
     if extract == "statistics":
@@ -72,6 +85,24 @@ def _target_columns(extract: str) -> list[str]:
 
 
 def normalize_records(parsed: DataFrame) -> DataFrame:
+    """Catalog rows of every record of every extract.
+
+    Columns: run_id, file_path, extract_name, row_ord, record, one struct per
+    extract (``schema``, ``statistics``...; NULL on other extracts' rows)
+    holding that table's typed columns, and ``rules``, the limits the row
+    breaks (``bad_record`` when the record is not a JSON object). For
+    statistics the struct also holds the table's row-count candidate
+    (``TableRowCount``, ``TableRowCount_ok``).
+
+    One branch per extract, unioned: each branch filters on the extract name
+    (which prunes a staged input partitioned by it, so every record is read
+    once) and compiles to a small generated class of its own.
+    """
+    return reduce(DataFrame.unionByName,
+                  [_normalize_branch(parsed.where(F.col("extract_name") == e), e) for e in EXTRACT_FIELDS])
+
+
+def _normalize_branch(parsed: DataFrame, only: str) -> DataFrame:
     """Catalog rows of every record of every extract, in one pass.
 
     Columns: run_id, file_path, extract_name, row_ord, record, one struct per
@@ -81,16 +112,16 @@ def normalize_records(parsed: DataFrame) -> DataFrame:
     statistics the struct also holds the table's row-count candidate
     (``TableRowCount``, ``TableRowCount_ok``).
 
-    Built in stages (entries, winning entry per column, value type, typed
-    value, rules) so each expensive sub-expression runs once per row, only
-    for rows of its own extract, and the generated code stays small.
+    Built in stages (key positions, winning value per column, value type,
+    typed value, rules) so each expensive sub-expression runs once per row.
     """
     keys = [*DECODE_KEYS, "extract_name", "row_ord", "record"]
     ex = F.col("extract_name")
     base = parsed.select(*keys, F.col("fields").isNotNull().alias("_valid"),
                          reversed_lower_keys(F.col("fields")).alias("_keys"),
                          F.map_values("fields").alias("_vals"))
-    targets = [(e, i, t, aliases, conv) for e, spec in EXTRACT_FIELDS.items()
+    fields_of = {only: EXTRACT_FIELDS[only]}
+    targets = [(e, i, t, aliases, conv) for e, spec in fields_of.items()
                for i, (t, aliases, conv) in enumerate(spec)]
 
     def tag(e: str, i: int) -> str:
@@ -107,9 +138,9 @@ def normalize_records(parsed: DataFrame) -> DataFrame:
 
     converted_cols = []
     check_cols = []
-    struct_fields: dict[str, list[Column]] = {e: [] for e in EXTRACT_FIELDS}
+    struct_fields: dict[str, list[Column]] = {e: [] for e in fields_of}
     rule_inputs: dict[str, tuple[list[str], list[str], list[str]]] = {}
-    for e, spec in EXTRACT_FIELDS.items():
+    for e, spec in fields_of.items():
         ints, tss, names = [], [], []
         for i, (target, _, conv) in enumerate(spec):
             t = tag(e, i)
@@ -148,15 +179,16 @@ def normalize_records(parsed: DataFrame) -> DataFrame:
         cols = {n: F.col("_c_" + tag(e, spec[n])) for n in names}
         return row_rules(EXTRACT_TABLE[e], cols, [F.col(c) for c in ints], [F.col(c) for c in tss])
 
-    rules = F.when(~F.col("_valid"), F.array(F.lit("bad_record")))
-    for e in EXTRACT_FIELDS:
-        rules = rules.when(ex == e, rules_of(e))
-    rules = rules.otherwise(F.array().cast("array<string>"))
-    return checked.select(*keys, *[F.when((ex == e) & F.col("_valid"), F.struct(*struct_fields[e])).alias(e)
+    rules = F.when(~F.col("_valid"), F.array(F.lit("bad_record"))).otherwise(rules_of(only))
+    own = F.when(F.col("_valid"), F.struct(*struct_fields[only]))
+    return checked.select(*keys, *[own.alias(e) if e == only else F.lit(None).cast(STRUCT_TYPES[e]).alias(e)
                                    for e in EXTRACT_FIELDS],
                           rules.alias("rules"))
 
 
+STRUCT_TYPES = {e: _struct_type(e) for e in EXTRACT_FIELDS}
+
+
 def extract_rows(normalized: DataFrame, extract: str) -> DataFrame:
     """Flat catalog rows of one extract from :func:`normalize_records`:
     run_id, file_path, row_ord, the table's columns, rules."""

@@ -13,7 +13,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 _SPLIT = r"[^\p{L}\p{Nd}]+"
 
 

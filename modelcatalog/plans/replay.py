@@ -27,7 +27,8 @@ from modelcatalog.functions.text import path_key, path_parts
 from modelcatalog.operators import normalize as N
 from modelcatalog.operators.numbering import dense_index
 from modelcatalog.operators.outcomes import attempts, violations
-from modelcatalog.operators.records import parse_records
+from modelcatalog.functions.values import parse_fields
+from modelcatalog.operators.records import RECORD_KEYS, distinct_records
 from modelcatalog.schemas import CATALOG_SCHEMAS, CHILD_TABLES, REGISTRY, conform
 from modelcatalog.session import stage
 from modelcatalog.sources.discovery import discovered_files
@@ -66,7 +67,12 @@ class Replay:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return parse_records(self.inputs.extract_records)
+        """Distinct records with parsed fields; the de-duplicated records are
+        staged in folders per extract, so per-extract work reads its own."""
+        records = distinct_records(self.inputs.extract_records)
+        if self.staged:
+            records = stage(records, "records", partition_by=["extract_name"])
+        return records.select(*RECORD_KEYS, "record", parse_fields(F.col("record")).alias("fields"))
 
     @cached_property
     def normalized_all(self) -> DataFrame:
@@ -107,7 +113,8 @@ class Replay:
         """(file_path, first_run_id, FileId) of every path ever discovered."""
         first = self.discovered.groupBy("file_path").agg(F.min("run_id").alias("first_run_id"))
         ids = dense_index(first, [F.col("first_run_id"), path_parts(F.col("file_path"))], "FileId")
-        return ids.select("file_path", "first_run_id", F.col("FileId").cast("int").alias("FileId"))
+        ids = ids.select("file_path", "first_run_id", F.col("FileId").cast("int").alias("FileId"))
+        return stage(ids, "file-ids") if self.staged else ids
 
     @cached_property
     def last_attempts(self) -> DataFrame:
@@ -129,7 +136,8 @@ class Replay:
         file's child rows, i.e. its last successful run."""
         ok = self.attempts.where(F.col("Status") == "Success") \
             .groupBy("file_path").agg(F.max("run_id").alias("run_id"))
-        return ok.join(self.file_ids.select("file_path", "FileId"), "file_path")
+        won = ok.join(self.file_ids.select("file_path", "FileId"), "file_path")
+        return stage(won, "winners") if self.staged else won
 
     # ---- child tables -----------------------------------------------------
     def child_rows(self, table: str, winners: DataFrame | None = None) -> DataFrame:

@@ -222,14 +222,16 @@ class Model:
                  hash=None if content is None else hashlib.sha256(content).hexdigest(), rows={})
         path_bad = u16(name) > 255 or u16(path) > 1024
         if content is None:
-            return dict(a, status="Error", message="unreadable")
+            return dict(a, status="Error", message="unreadable", cause="unreadable")
         if decode is None:
-            return dict(a, status="Error", message="no answer")
+            return dict(a, status="Error", message="no answer", cause="no_answer")
         kind = decode["error_kind"]
+        a["decode"] = decode
         if kind == "Error":
-            return dict(a, status="Error", message=decode["error_text"] or "Error")
+            text_ = decode["error_text"] or "Error"
+            return dict(a, status="Error", message=text_, cause=text_.split("\n", 1)[0].split(":", 1)[0])
         if path_bad:
-            return dict(a, status="Error", message="too long")
+            return dict(a, status="Error", message="too long", cause="invalid_row")
         if kind == "LiveConnection":
             return dict(a, status=kind, message=f"connection_type={decode['connection_type']}, "
                                                 f"database={decode['database_name']}")
@@ -276,5 +278,7 @@ class Model:
                 out.setdefault("ModelMetadata", []).append(row)
         out["ModelRawExtracts"] = [dict(ExtractName=e) for e in ARCHIVED if built.get(e)]
         if rules:
-            return dict(a, status="Error", message="invalid", rules=sorted(rules))
+            cause = ("missing_extract" if "missing_extract" in rules else
+                     "bad_record" if "bad_record" in rules else "invalid_row")
+            return dict(a, status="Error", message="invalid", rules=sorted(rules), cause=cause)
         return dict(a, status="Success", message=None, rows=out, rules=[])
