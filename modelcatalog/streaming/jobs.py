@@ -118,4 +118,4 @@ def stream_status_transitions(spark: SparkSession, folder: str, root: str | None
     root = root or scratch_path(spark, "stream-transitions")
     stream_ingest(spark, folder, root)
     return spark.read.parquet(f"{root}/transitions").select(
-        "file_path", "run_id", "previous_status", "status")
+        "file_path", F.col("run_id").cast("long").alias("run_id"), "previous_status", "status")
