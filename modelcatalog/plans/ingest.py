@@ -164,20 +164,23 @@ def run_transitions(registry_before: DataFrame, step_attempts: DataFrame) -> Dat
 
 
 def ingest_runs(inputs: ScanInputs, store: CatalogStore, upto: int | None = None,
-                stop_hook=None, transitions_root: str | None = None) -> CatalogStore:
+                stop_hook=None, transitions_root: str | None = None,
+                judged: Replay | None = None) -> CatalogStore:
     """Apply every scan run not yet committed in ``store``, in run order (up
     to ``upto``), publishing one complete version per run.
 
     With ``transitions_root``, each run's status changes are written under
     ``run_id=<r>`` (replacing any earlier attempt) before the run commits,
-    so they are emitted exactly once even across restarts.
+    so they are emitted exactly once even across restarts. ``judged`` may
+    supply already judged attempts of these inputs (judging a file does not
+    depend on the catalog), e.g. a replay the session already holds.
     """
     last = store.last_commit()
     done = last[1] if last else 0
     pending_runs = [r for r in run_ids(inputs) if r > done and (upto is None or r <= upto)]
     if not pending_runs:
         return store
-    judged = Replay(inputs.runs_between(done, upto))
+    judged = judged or Replay(inputs.runs_between(done, upto))
     for run_id in pending_runs:
         before = store.read()
         catalog, summary, tried = apply_run(before, judged, run_id, stop_hook)

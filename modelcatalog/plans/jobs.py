@@ -143,14 +143,14 @@ def ingest_all_runs(spark: SparkSession, folder: str, store_root: str | None = N
     final registry. The store keeps one committed version per run, with
     each run's summary."""
     store = I.CatalogStore(spark, store_root or scratch_path(spark, "catalog"))
-    I.ingest_runs(inputs(spark, folder), store)
+    I.ingest_runs(inputs(spark, folder), store, judged=replay(spark, folder))
     return store.read()[REGISTRY]
 
 
 def ingest_first_load(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     store = I.CatalogStore(spark, store_root or scratch_path(spark, "catalog"))
     i = inputs(spark, folder)
-    I.ingest_runs(i, store, upto=I.run_ids(i)[0])
+    I.ingest_runs(i, store, upto=I.run_ids(i)[0], judged=replay(spark, folder))
     return store.read()[REGISTRY]
 
 
@@ -181,10 +181,10 @@ def resume_after_stop(spark: SparkSession, folder: str, stop_at: tuple = ("wrote
             raise I.StopRequested(f"stopped at {step}")
 
     try:
-        I.ingest_runs(inputs(spark, folder), store, stop_hook=hook)
+        I.ingest_runs(inputs(spark, folder), store, stop_hook=hook, judged=replay(spark, folder))
     except I.StopRequested:
         pass
-    I.ingest_runs(inputs(spark, folder), store)
+    I.ingest_runs(inputs(spark, folder), store, judged=replay(spark, folder))
     return store.read()[REGISTRY]
 
 

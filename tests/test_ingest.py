@@ -102,3 +102,11 @@ def test_stream_decode_outcomes(spark, folder):
         F.count(F.lit(1)).alias("decodes"),
         F.sum((F.col("decoded_at") > F.col("finished_at")).cast("long")).alias("late"))
     assert bag(got.select("run_id", "outcome", "decodes", "late")) == bag(want)
+
+
+def test_ingest_jobs_with_shared_replay(spark, folder):
+    want = bag(jobs.replay(spark, folder).registry)
+    assert bag(jobs.ingest_all_runs(spark, folder)) == want
+    assert bag(jobs.resume_after_stop(spark, folder)) == want
+    first = Replay(read_inputs(spark, folder).through_run(1)).registry
+    assert bag(jobs.ingest_first_load(spark, folder)) == bag(first)
