@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelcatalog.functions import values as V
-from modelcatalog.functions.aliases import (ARCHIVED_EXTRACTS, EXTRACT_FIELDS, resolve_position,
-                                            reversed_lower_keys, value_at)
+from modelcatalog.functions import values_sql as S
+from modelcatalog.functions.aliases import ARCHIVED_EXTRACTS, EXTRACT_FIELDS, reversed_lower_keys
 from modelcatalog.functions.text import utf16_length
 from modelcatalog.schemas import TEXT_LIMITS, required_columns
 
@@ -102,88 +102,80 @@ def normalize_records(parsed: DataFrame) -> DataFrame:
                   [_normalize_branch(parsed.where(F.col("extract_name") == e), e) for e in EXTRACT_FIELDS])
 
 
-def _normalize_branch(parsed: DataFrame, only: str) -> DataFrame:
-    """Catalog rows of every record of every extract, in one pass.
+def _sql_rules(table: str, cols: dict[str, str], integer_ok: list[str], timestamp_ok: list[str]) -> str:
+    """SQL for the distinct limits a would-be row of ``table`` breaks."""
+    nulls = [f"{cols[c]} IS NULL" for c in required_columns(table) if c in cols]
+    longs = [S.too_long(cols[c], n) for c, n in TEXT_LIMITS.get(table, {}).items() if c in cols]
+    checks = [("not_null", nulls), ("too_long", longs),
+              ("bad_integer", [f"NOT {ok}" for ok in integer_ok]),
+              ("bad_timestamp", [f"NOT {ok}" for ok in timestamp_ok])]
+    flags = [f"CASE WHEN coalesce({' OR '.join(conds)}, false) THEN '{rule}' END" for rule, conds in checks if conds]
+    return f"array_compact(array({', '.join(flags)}))" if flags else "CAST(array() AS ARRAY<STRING>)"
 
-    Columns: run_id, file_path, extract_name, row_ord, record, one struct per
-    extract (``schema``, ``statistics``...; NULL on other extracts' rows)
-    holding that table's typed columns, and ``rules``, the limits the row
-    breaks (``bad_record`` when the record is not a JSON object). For
-    statistics the struct also holds the table's row-count candidate
-    (``TableRowCount``, ``TableRowCount_ok``).
+
+def _normalize_branch(parsed: DataFrame, only: str) -> DataFrame:
+    """Catalog rows of extract ``only`` (the caller keeps only its records).
 
     Built in stages (key positions, winning value per column, value type,
-    typed value, rules) so each expensive sub-expression runs once per row.
+    typed value, rules) so each expensive sub-expression runs once per row;
+    the expressions are SQL text, which keeps plan construction cheap.
     """
+    spec = EXTRACT_FIELDS[only]
     keys = [*DECODE_KEYS, "extract_name", "row_ord", "record"]
-    ex = F.col("extract_name")
     base = parsed.select(*keys, F.col("fields").isNotNull().alias("_valid"),
                          reversed_lower_keys(F.col("fields")).alias("_keys"),
                          F.map_values("fields").alias("_vals"))
-    fields_of = {only: EXTRACT_FIELDS[only]}
-    targets = [(e, i, t, aliases, conv) for e, spec in fields_of.items()
-               for i, (t, aliases, conv) in enumerate(spec)]
-
-    def tag(e: str, i: int) -> str:
-        return f"{e}__{i}"
-
-    picked = base.select(*keys, "_valid", "_vals", *[
-        F.when(ex == e, resolve_position(F.col("_keys"), aliases)).alias("_pos_" + tag(e, i))
-        for e, i, _, aliases, _ in targets])
-    valued = picked.select(*keys, "_valid", *[c for e, i, *_ in targets for c in (
-        F.col("_pos_" + tag(e, i)).isNotNull().alias("_p_" + tag(e, i)),
-        value_at(F.col("_vals"), F.col("_pos_" + tag(e, i))).alias("_v_" + tag(e, i)))])
-    typed = valued.select("*", *[V.kind(F.col("_v_" + tag(e, i))).alias("_k_" + tag(e, i))
-                                 for e, i, *_ in targets])
-
-    converted_cols = []
-    check_cols = []
-    struct_fields: dict[str, list[Column]] = {e: [] for e in fields_of}
-    rule_inputs: dict[str, tuple[list[str], list[str], list[str]]] = {}
-    for e, spec in fields_of.items():
-        ints, tss, names = [], [], []
-        for i, (target, _, conv) in enumerate(spec):
-            t = tag(e, i)
-            v, k, present = F.col("_v_" + t), F.col("_k_" + t), F.col("_p_" + t)
-            if e == "metadata" and target == "MetadataKey":
-                c = F.when(~present, F.lit("unknown")).otherwise(F.coalesce(V.as_text(v, k), F.lit("None")))
-            elif conv == "text":
-                c = V.as_text(v, k)
-            elif conv == "flag":
-                c = V.as_flag(v, k)
-            elif conv == "integer":
-                c = V.as_integer(v, k)
-            else:
-                c = V.as_timestamp(v, k)
-            converted_cols.append(c.alias("_c_" + t))
-            if conv == "integer":
-                check_cols.append(V.integer_ok(v, k, F.col("_c_" + t)).alias("_ok_" + t))
-                if not (e == "statistics" and target == "TableRowCount"):
-                    ints.append("_ok_" + t)
-            elif conv == "timestamp":
-                check_cols.append(V.timestamp_ok(v, k, F.col("_c_" + t)).alias("_ok_" + t))
-                tss.append("_ok_" + t)
-            if e == "statistics" and target == "TableRowCount":
-                struct_fields[e].append(F.col("_c_" + t).alias("TableRowCount"))
-                struct_fields[e].append(F.col("_ok_" + t).alias("TableRowCount_ok"))
-            else:
-                struct_fields[e].append(F.col("_c_" + t).alias(target))
-                names.append(target)
-        rule_inputs[e] = (names, ints, tss)
-    converted = typed.select("*", *converted_cols)
-    checked = converted.select("*", *check_cols)
-
-    def rules_of(e: str) -> Column:
-        names, ints, tss = rule_inputs[e]
-        spec = {t: i for i, (t, _, _) in enumerate(EXTRACT_FIELDS[e])}
-        cols = {n: F.col("_c_" + tag(e, spec[n])) for n in names}
-        return row_rules(EXTRACT_TABLE[e], cols, [F.col(c) for c in ints], [F.col(c) for c in tss])
-
-    rules = F.when(~F.col("_valid"), F.array(F.lit("bad_record"))).otherwise(rules_of(only))
-    own = F.when(F.col("_valid"), F.struct(*struct_fields[only]))
-    return checked.select(*keys, *[own.alias(e) if e == only else F.lit(None).cast(STRUCT_TYPES[e]).alias(e)
-                                   for e in EXTRACT_FIELDS],
-                          rules.alias("rules"))
+
+    def position(aliases: list[str]) -> str:
+        hits = [f"CASE WHEN array_position(_keys, '{a.lower()}') > 0 "
+                f"THEN array_position(_keys, '{a.lower()}') END" for a in aliases]
+        return hits[0] if len(hits) == 1 else f"coalesce({', '.join(hits)})"
+
+    n = len(spec)
+    picked = base.selectExpr(*keys, "_valid", "_vals",
+                             *[f"{position(aliases)} AS _pos{i}" for i, (_, aliases, _) in enumerate(spec)])
+    valued = picked.selectExpr(*keys, "_valid", *[x for i in range(n) for x in (
+        f"_pos{i} IS NOT NULL AS _p{i}",
+        f"CASE WHEN _pos{i} IS NOT NULL THEN element_at(_vals, CAST(size(_vals) - _pos{i} + 1 AS INT)) END AS _v{i}")])
+    typed = valued.selectExpr("*", *[f"{S.kind(f'_v{i}')} AS _k{i}" for i in range(n)])
+    converted = []
+    for i, (target, _, conv) in enumerate(spec):
+        v, k = f"_v{i}", f"_k{i}"
+        if only == "metadata" and target == "MetadataKey":
+            expr = f"CASE WHEN NOT _p{i} THEN 'unknown' ELSE coalesce({S.as_text(v, k)}, 'None') END"
+        elif conv == "text":
+            expr = S.as_text(v, k)
+        elif conv == "flag":
+            expr = S.as_flag(v, k)
+        elif conv == "integer":
+            expr = S.as_integer(v, k)
+        else:
+            expr = S.as_timestamp(v, k)
+        converted.append(f"{expr} AS _c{i}")
+    conv_df = typed.selectExpr("*", *converted)
+    checks, ints, tss, cols, row_count = [], [], [], {}, None
+    for i, (target, _, conv) in enumerate(spec):
+        if conv in ("integer", "timestamp"):
+            checks.append(f"{S.present_or_converted(f'_k{i}', f'_c{i}')} AS _ok{i}")
+        if only == "statistics" and target == "TableRowCount":
+            row_count = i
+            continue
+        cols[target] = f"_c{i}"
+        if conv == "integer":
+            ints.append(f"_ok{i}")
+        elif conv == "timestamp":
+            tss.append(f"_ok{i}")
+    checked = conv_df.selectExpr("*", *checks)
+    fields = [f"_c{spec_index} AS {t}" for t, spec_index in
+              ((t, int(c[2:])) for t, c in cols.items())]
+    if row_count is not None:
+        fields += [f"_c{row_count} AS TableRowCount", f"_ok{row_count} AS TableRowCount_ok"]
+    own = f"CASE WHEN _valid THEN struct({', '.join(fields)}) END"
+    rules = (f"CASE WHEN NOT _valid THEN array('bad_record') "
+             f"ELSE {_sql_rules(EXTRACT_TABLE[only], cols, ints, tss)} END")
+    others = [f"CAST(NULL AS {STRUCT_TYPES[e]}) AS {e}" for e in EXTRACT_FIELDS if e != only]
+    out = checked.selectExpr(*keys, f"{own} AS {only}", *others, f"{rules} AS rules")
+    return out.select(*keys, *EXTRACT_FIELDS.keys(), "rules")
 
 
 STRUCT_TYPES = {e: _struct_type(e) for e in EXTRACT_FIELDS}
