@@ -80,26 +80,6 @@ ARCHIVED_EXTRACTS = ["schema", "relationships", "dax_measures", "dax_tables",
                      "power_query", "m_parameters", "statistics"]
 
 
-def lowered_entries(fields: Column) -> Column:
-    """``array<struct<lk, key, value>>`` of the record's entries in order,
-    ``lk`` being the lower-cased key. Built once per record and shared by
-    every alias lookup."""
-    return F.transform(F.map_entries(fields),
-                       lambda e: F.struct(F.lower(e["key"]).alias("lk"),
-                                          e["key"].alias("key"),
-                                          e["value"].alias("value")))
-
-
-def resolve(entries: Column, aliases: list[str]) -> Column:
-    """The winning entry ``struct<lk, key, value>`` for ``aliases``, or NULL
-    when no key matches any alias."""
-    def matches(alias: str):
-        return lambda e: e["lk"] == F.lit(alias.lower())
-
-    picks = [F.try_element_at(F.filter(entries, matches(a)), F.lit(-1)) for a in aliases]
-    return picks[0] if len(picks) == 1 else F.coalesce(*picks)
-
-
 def reversed_lower_keys(fields: Column) -> Column:
     """The record's keys lower-cased, last key first. Built once per record;
     a position in it counts from the record's end, so the first match is the

@@ -27,10 +27,8 @@ from modelcatalog.session import stage
 from modelcatalog.sources.tables import ScanInputs
 
 COMMITS = "_commits"
-SUMMARY = "_summary"
-COMMIT_SCHEMA = "version long, run_id long, registry_rows long"
-SUMMARY_SCHEMA = "run_id long, success long, errors long, total long"
-WRITE_PARALLELISM = 4
+COMMIT_SCHEMA = "version long, run_id long, success long, errors long, total long"
+WRITE_PARALLELISM = 6
 
 
 class StopRequested(RuntimeError):
@@ -84,19 +82,15 @@ class CatalogStore:
         return {t: self.spark.read.schema(CATALOG_SCHEMAS[t]).parquet(f"{base}/{t}") for t in ALL_TABLES}
 
     def summaries(self) -> DataFrame:
-        """Per-run summaries of all committed runs."""
-        commits = self.commits().collect()
-        frames = [self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.version_path(int(c['version']))}/{SUMMARY}")
-                  for c in commits]
-        out = self.spark.createDataFrame([], SUMMARY_SCHEMA)
-        for f in frames:
-            out = out.unionByName(f)
-        return out
-
-    def write(self, catalog: dict[str, DataFrame], run_id: int, summary: DataFrame,
+        """Per-run summaries (success, errors, total) of all committed runs,
+        as recorded in their commit rows."""
+        return self.commits().where(F.col("total").isNotNull()).select("run_id", "success", "errors", "total")
+
+    def write(self, catalog: dict[str, DataFrame], run_id: int, summary: DataFrame | None = None,
               stop_hook=None) -> int:
         """Write a new version (child tables first, registry last), then
-        commit it. Rewriting a half-written version folder replaces it."""
+        commit it with the run's summary (one row: success, errors, total).
+        Rewriting a half-written version folder replaces it."""
         last = self.last_commit()
         version = (last[0] + 1) if last else 1
         base = self.version_path(version)
@@ -114,9 +108,9 @@ class CatalogStore:
         write_table(REGISTRY)
         if stop_hook:
             stop_hook(("wrote", run_id, REGISTRY))
-        summary.write.mode("overwrite").parquet(f"{base}/{SUMMARY}")
-        registry_rows = self.spark.read.parquet(f"{base}/{REGISTRY}").count()
-        self.spark.createDataFrame([(version, run_id, registry_rows)], COMMIT_SCHEMA) \
+        tally = summary.first() if summary is not None else None
+        counts = (int(tally["success"]), int(tally["errors"]), int(tally["total"])) if tally else (None, None, None)
+        self.spark.createDataFrame([(version, run_id, *counts)], COMMIT_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self._path(COMMITS))
         return version
 
@@ -191,8 +185,8 @@ def ingest_runs(inputs: ScanInputs, store: CatalogStore, upto: int | None = None
     return store
 
 
-def seed_store(store: CatalogStore, catalog: dict[str, DataFrame], run_id: int,
-               summary: DataFrame) -> CatalogStore:
-    """Commit a catalog computed elsewhere (e.g. a replay of earlier runs)."""
-    store.write(catalog, run_id, summary)
+def seed_store(store: CatalogStore, catalog: dict[str, DataFrame], run_id: int) -> CatalogStore:
+    """Commit a catalog computed elsewhere (e.g. a replay of runs up to
+    ``run_id``) as the store's starting version."""
+    store.write(catalog, run_id)
     return store

@@ -163,7 +163,7 @@ def ingest_next_run(spark: SparkSession, folder: str, run_id: int = 4,
     store = I.CatalogStore(spark, store_root or scratch_path(spark, "catalog"))
     if store.last_commit() is None and run_id > 1:
         earlier = replay(spark, folder, through_run=run_id - 1)
-        I.seed_store(store, earlier.catalog(), run_id - 1, earlier.run_summary())
+        I.seed_store(store, earlier.catalog(), run_id - 1)
     I.ingest_runs(inputs(spark, folder), store, upto=run_id)
     return store.read()[REGISTRY]
 
