@@ -59,7 +59,10 @@ class Replay:
     # ---- per-attempt work -------------------------------------------------
     @cached_property
     def discovered(self) -> DataFrame:
-        return discovered_files(self.inputs.scan_runs, self.inputs.file_listings)
+        """Discovered files of every run; staged, so file bytes are read and
+        hashed once."""
+        found = discovered_files(self.inputs.scan_runs, self.inputs.file_listings)
+        return stage(found, "discovered") if self.staged else found
 
     @cached_property
     def decodes(self) -> DataFrame:

@@ -58,7 +58,18 @@ def discovered_files(scan_runs: DataFrame, file_listings: DataFrame) -> DataFram
     Columns: run_id, file_path, FileName, FileSizeBytes, FileHash, readable,
     modified_at, root_path, started_at, finished_at.
     """
-    sel = selects(scan_runs, listed_files(file_listings))
+    if "content" in file_listings.columns:
+        # Select first: the broadcast join keeps rows in place, so only the
+        # selected files' bytes are hashed, and the de-duplicating shuffle
+        # carries hashes, not bytes.
+        chosen = selects(scan_runs, file_listings).select(
+            "run_id", "file_path", "file_size", "modified_at",
+            content_hash(F.col("content")).alias("FileHash"),
+            F.col("content").isNotNull().alias("readable"),
+            "root_path", "started_at", "finished_at")
+        sel = chosen.dropDuplicates(["run_id", "file_path"])
+    else:
+        sel = selects(scan_runs, listed_files(file_listings))
     return sel.select("run_id", "file_path", file_name(F.col("file_path")).alias("FileName"),
                       F.col("file_size").alias("FileSizeBytes"), "FileHash", "readable",
                       "modified_at", "root_path", "started_at", "finished_at")
