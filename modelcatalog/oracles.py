@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""SQL (DuckDB dialect) stating what some queries return.
 
 Each ``.sql`` file lives beside the code of the query it describes and is
 named for what it computes; it reads the input tables as views named after

@@ -1,4 +1,4 @@
-"""Queries with reference SQL return exactly what DuckDB computes from the
+"""Queries with DuckDB SQL beside their code return exactly what DuckDB computes from the
 same input tables."""
 
 from __future__ import annotations
