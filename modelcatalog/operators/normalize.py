@@ -87,7 +87,7 @@ def _target_columns(extract: str) -> list[str]:
 def normalize_records(parsed: DataFrame) -> DataFrame:
     """Catalog rows of every record of every extract.
 
-    Columns: run_id, file_path, extract_name, row_ord, record, one struct per
+    Columns: run_id, file_path, extract_name, row_ord, one struct per
     extract (``schema``, ``statistics``...; NULL on other extracts' rows)
     holding that table's typed columns, and ``rules``, the limits the row
     breaks (``bad_record`` when the record is not a JSON object). For
@@ -121,7 +121,7 @@ def _normalize_branch(parsed: DataFrame, only: str) -> DataFrame:
     the expressions are SQL text, which keeps plan construction cheap.
     """
     spec = EXTRACT_FIELDS[only]
-    keys = [*DECODE_KEYS, "extract_name", "row_ord", "record"]
+    keys = [*DECODE_KEYS, "extract_name", "row_ord"]
     base = parsed.select(*keys, F.col("fields").isNotNull().alias("_valid"),
                          reversed_lower_keys(F.col("fields")).alias("_keys"),
                          F.map_values("fields").alias("_vals"))
@@ -246,7 +246,7 @@ def unparsable_metadata(decodes: DataFrame) -> DataFrame:
 RAW_CHUNK = 4096
 
 
-def raw_extract_rows(normalized: DataFrame) -> DataFrame:
+def raw_extract_rows(parsed: DataFrame) -> DataFrame:
     """ModelRawExtracts rows: per decode and non-empty archived extract, its
     records as one JSON array in ``row_ord`` order, original keys and values
     kept (unknown fields included).
@@ -255,8 +255,7 @@ def raw_extract_rows(normalized: DataFrame) -> DataFrame:
     extract's record list: records are first joined into ordered chunks of
     ``RAW_CHUNK`` rows (spread over tasks), then the chunk texts are joined.
     """
-    recs = normalized.where(F.col("extract_name").isin(*ARCHIVED_EXTRACTS)
-                            & ~F.array_contains("rules", "bad_record"))
+    recs = parsed.where(F.col("extract_name").isin(*ARCHIVED_EXTRACTS) & F.col("fields").isNotNull())
     chunk = (F.col("row_ord") / RAW_CHUNK).cast("long")
     chunks = recs.groupBy(*DECODE_KEYS, "extract_name", chunk.alias("_chunk")).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("row_ord", "record"))),

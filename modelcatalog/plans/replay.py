@@ -155,7 +155,7 @@ class Replay:
         elif table == "ModelMetadata":
             rows = self.normalized["metadata"].unionByName(self.metadata_dict, allowMissingColumns=True)
         elif table == "ModelRawExtracts":
-            rows = N.raw_extract_rows(self.normalized_all.join(
+            rows = N.raw_extract_rows(self.parsed.join(
                 winners.select(*DECODE_KEYS), DECODE_KEYS, "left_semi"))
         else:
             rows = self.normalized[N.TABLE_EXTRACT[table]]
