@@ -21,6 +21,10 @@ _DAX_CALL = r"(?<![\p{L}\p{Nd}._])(\p{L}[\p{L}\p{Nd}._]*)\("
 # letters or digits, immediately followed by '(' and not preceded by a
 # letter, digit, '.', '#' or '"'.
 _M_CALL = r'(?<![\p{L}\p{Nd}.#"])(\p{L}[\p{L}\p{Nd}]*(?:\.\p{L}[\p{L}\p{Nd}]*)+)\('
+# A connector call with a literal first argument and optionally a literal
+# second one: Sql.Database("server", "database"), Web.Contents("url")...
+_SOURCE_CALL = (r'(?<![\p{L}\p{Nd}.#"])(\p{L}[\p{L}\p{Nd}]*(?:\.\p{L}[\p{L}\p{Nd}]*)+)\(\s*'
+                r'"([^"]*)"(?:\s*,\s*"([^"]*)")?')
 # '[' name ']' whose '[' follows no letter, digit, '_', quote or ']'.
 _MEASURE_REF = r"(?<![\p{L}\p{Nd}_'\]])\[([^\]]*)\]"
 # 'Table'[Column] ('' inside the quotes is one quote) or Table[Column] with a
@@ -116,3 +120,19 @@ def measure_changes(loads: DataFrame, definitions: DataFrame) -> DataFrame:
     added = missing_from(newer, older).withColumn("change_kind", F.lit("added"))
     removed = missing_from(older, newer).withColumn("change_kind", F.lit("removed"))
     return added.unionByName(removed).select("FileId", "run_id", "change_kind", "MeasureName", "Expression")
+
+
+def data_source_inventory(power_queries: DataFrame) -> DataFrame:
+    """Where the reports' load queries read from: per connector call with a
+    literal source (and literal second argument such as a database, when
+    given), how many load queries and distinct reports use it."""
+    q = power_queries.where(F.col("Expression").isNotNull())
+    calls = q.select("FileId", F.explode(F.array_distinct(
+        F.regexp_extract_all(F.col("Expression"), F.lit(_SOURCE_CALL), 0))).alias("_call"))
+    parts = calls.select(
+        "FileId",
+        F.regexp_extract("_call", _SOURCE_CALL, 1).alias("connector"),
+        F.regexp_extract("_call", _SOURCE_CALL, 2).alias("source"),
+        F.nullif(F.regexp_extract("_call", _SOURCE_CALL, 3), F.lit("")).alias("detail"))
+    return parts.groupBy("connector", "source", "detail").agg(
+        F.count(F.lit(1)).alias("queries"), F.count_distinct("FileId").alias("files"))

@@ -359,6 +359,10 @@ def m_function_usage(spark: SparkSession, folder: str) -> DataFrame:
     return X.m_function_usage(replay(spark, folder).child_rows("PowerQueries"))
 
 
+def data_source_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return X.data_source_inventory(replay(spark, folder).child_rows("PowerQueries"))
+
+
 def measure_references(spark: SparkSession, folder: str) -> DataFrame:
     return X.measure_references(replay(spark, folder).child_rows("DaxMeasures"))
 

@@ -354,3 +354,21 @@ def test_audit_sample_is_reproducible(spark, folder):
     assert a == b
     n = jobs.catalog_model_columns(spark, folder).count()
     assert abs(sum(a.values()) - 0.01 * n) <= 4 * (0.01 * n) ** 0.5 + 1
+
+
+SOURCE = regex.compile(r'(?<![\p{L}\p{Nd}.#"])(\p{L}[\p{L}\p{Nd}]*(?:\.\p{L}[\p{L}\p{Nd}]*)+)\(\s*"([^"]*)"(?:\s*,\s*"([^"]*)")?')
+
+
+def test_data_source_inventory(spark, folder, cat):
+    rows, files = Counter(), defaultdict(set)
+    for r in cat["PowerQueries"]:
+        if r["Expression"] is None:
+            continue
+        calls = {m.group(0) for m in SOURCE.finditer(r["Expression"])}
+        for call in calls:
+            m = SOURCE.match(call)
+            key = (m.group(1), m.group(2), m.group(3) or None)
+            rows[key] += 1
+            files[key].add(r["FileId"])
+    want = Counter((*k, n, len(files[k])) for k, n in rows.items())
+    assert bag(jobs.data_source_inventory(spark, folder)) == want
