@@ -6,14 +6,17 @@ child rows of the files that succeeded, and publishes the result as a new
 complete catalog version. Failed files keep their old child rows; files the
 run does not discover are untouched.
 
-The store keeps each version in its own folder and a commit log naming the
-complete versions. A version is complete once its commit row exists, so
-readers never see a half-written catalog, a restart resumes after the last
-committed run, and re-applying a committed run changes nothing.
+The store keeps each version in a fresh folder of its own and a commit log
+naming the complete versions and their folders. A version is complete once
+its commit row exists, so readers never see a half-written catalog, a
+restart resumes after the last committed run (a folder left half-written by
+an interrupted attempt is never read, and nothing is overwritten), and
+re-applying a committed run changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -27,7 +30,8 @@ from modelcatalog.session import stage
 from modelcatalog.sources.tables import ScanInputs
 
 COMMITS = "_commits"
-COMMIT_SCHEMA = "version long, run_id long, success long, errors long, total long"
+COMMIT_SCHEMA = "version long, run_id long, success long, errors long, total long, location string"
+TRANSITIONS = "_transitions"
 WRITE_PARALLELISM = 6
 
 
@@ -67,8 +71,12 @@ class CatalogStore:
         row = self.commits().orderBy(F.col("version").desc()).first()
         return (int(row["version"]), int(row["run_id"])) if row else None
 
-    def version_path(self, version: int) -> str:
-        return self._path(f"v{version:06d}")
+    def location(self, version: int) -> str:
+        """Folder of a committed version."""
+        row = self.commits().where(F.col("version") == version).first()
+        if row is None:
+            raise KeyError(f"version {version} is not committed")
+        return row["location"]
 
     def read(self, version: int | None = None) -> dict[str, DataFrame]:
         """Catalog tables of a complete version (the newest by default); empty
@@ -78,7 +86,7 @@ class CatalogStore:
             version = last[0] if last else None
         if version is None:
             return {t: self.spark.createDataFrame([], CATALOG_SCHEMAS[t]) for t in ALL_TABLES}
-        base = self.version_path(version)
+        base = self.location(version)
         return {t: self.spark.read.schema(CATALOG_SCHEMAS[t]).parquet(f"{base}/{t}") for t in ALL_TABLES}
 
     def summaries(self) -> DataFrame:
@@ -86,17 +94,27 @@ class CatalogStore:
         as recorded in their commit rows."""
         return self.commits().where(F.col("total").isNotNull()).select("run_id", "success", "errors", "total")
 
+    def committed_extra(self, name: str, schema: str) -> DataFrame:
+        """The union of an extra table (e.g. per-run transitions) over all
+        committed versions that carry it."""
+        out = self.spark.createDataFrame([], schema)
+        for row in self.commits().collect():
+            path = f"{row['location']}/{name}"
+            if path_exists(self.spark, path):
+                out = out.unionByName(self.spark.read.schema(schema).parquet(path))
+        return out
+
     def write(self, catalog: dict[str, DataFrame], run_id: int, summary: DataFrame | None = None,
-              stop_hook=None) -> int:
-        """Write a new version (child tables first, registry last), then
-        commit it with the run's summary (one row: success, errors, total).
-        Rewriting a half-written version folder replaces it."""
+              stop_hook=None, extra: dict[str, DataFrame] | None = None) -> int:
+        """Write a new version into a fresh folder (child tables first,
+        registry last, then any ``extra`` tables), then commit it with the
+        run's summary (one row: success, errors, total)."""
         last = self.last_commit()
         version = (last[0] + 1) if last else 1
-        base = self.version_path(version)
+        base = self._path(f"v{version:06d}-{uuid.uuid4().hex[:12]}")
 
         def write_table(t: str) -> str:
-            conform(catalog[t], t).write.mode("overwrite").parquet(f"{base}/{t}")
+            conform(catalog[t], t).write.mode("errorifexists").parquet(f"{base}/{t}")
             return t
 
         # The child tables are independent Spark jobs; submitting them
@@ -108,9 +126,11 @@ class CatalogStore:
         write_table(REGISTRY)
         if stop_hook:
             stop_hook(("wrote", run_id, REGISTRY))
+        for name, df in (extra or {}).items():
+            df.write.mode("errorifexists").parquet(f"{base}/{name}")
         tally = summary.first() if summary is not None else None
         counts = (int(tally["success"]), int(tally["errors"]), int(tally["total"])) if tally else (None, None, None)
-        self.spark.createDataFrame([(version, run_id, *counts)], COMMIT_SCHEMA) \
+        self.spark.createDataFrame([(version, run_id, *counts, base)], COMMIT_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self._path(COMMITS))
         return version
 
@@ -148,6 +168,9 @@ def apply_run(catalog: dict[str, DataFrame], judged: Replay, run_id: int,
     return out, summary, tried
 
 
+TRANSITION_SCHEMA = "file_path string, run_id long, previous_status string, status string"
+
+
 def run_transitions(registry_before: DataFrame, step_attempts: DataFrame) -> DataFrame:
     """Files of a run whose status differs from their status before it (or
     that had none): file_path, run_id, previous_status, status."""
@@ -158,14 +181,14 @@ def run_transitions(registry_before: DataFrame, step_attempts: DataFrame) -> Dat
 
 
 def ingest_runs(inputs: ScanInputs, store: CatalogStore, upto: int | None = None,
-                stop_hook=None, transitions_root: str | None = None,
+                stop_hook=None, keep_transitions: bool = False,
                 judged: Replay | None = None) -> CatalogStore:
     """Apply every scan run not yet committed in ``store``, in run order (up
     to ``upto``), publishing one complete version per run.
 
-    With ``transitions_root``, each run's status changes are written under
-    ``run_id=<r>`` (replacing any earlier attempt) before the run commits,
-    so they are emitted exactly once even across restarts. ``judged`` may
+    With ``keep_transitions``, each run's status changes are written into
+    its version and committed with it, so they are emitted exactly once even
+    across restarts (see :meth:`CatalogStore.committed_extra`). ``judged`` may
     supply already judged attempts of these inputs (judging a file does not
     depend on the catalog), e.g. a replay the session already holds.
     """
@@ -178,10 +201,8 @@ def ingest_runs(inputs: ScanInputs, store: CatalogStore, upto: int | None = None
     for run_id in pending_runs:
         before = store.read()
         catalog, summary, tried = apply_run(before, judged, run_id, stop_hook)
-        if transitions_root:
-            run_transitions(before[REGISTRY], tried).drop("run_id") \
-                .write.mode("overwrite").parquet(f"{transitions_root}/run_id={run_id}")
-        store.write(catalog, run_id, summary, stop_hook)
+        extra = {TRANSITIONS: run_transitions(before[REGISTRY], tried)} if keep_transitions else None
+        store.write(catalog, run_id, summary, stop_hook, extra)
     return store
 
 

@@ -8,6 +8,8 @@ batch replay.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,15 +41,23 @@ def stream_decode_outcomes(spark: SparkSession, folder: str, root: str | None =
         (F.col("decoded_at") > F.col("finished_at")).cast("int").alias("_late"))
     counts = tagged.groupBy("run_id", "outcome").agg(
         F.count(F.lit(1)).alias("decodes"), F.coalesce(F.sum("_late"), F.lit(0)).cast("long").alias("late"))
-    result = f"{root}/result"
+    log = f"{root}/results"
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+        # Each micro-batch writes the complete counts to a fresh folder and
+        # then appends its name to the results log; nothing is overwritten.
+        folder = f"{root}/result-{epoch:08d}-{uuid.uuid4().hex[:12]}"
+        batch.write.mode("errorifexists").parquet(folder)
+        spark.createDataFrame([(epoch, folder)], "epoch long, folder string") \
+            .coalesce(1).write.mode("append").parquet(log)
 
     q = (counts.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(result)
+    latest = spark.read.parquet(log).orderBy(F.col("epoch").desc()).first()
+    if latest is None:
+        return spark.createDataFrame([], "run_id long, outcome string, decodes long, late long")
+    return spark.read.parquet(latest["folder"])
 
 
 def _land(spark: SparkSession, folder: str, name: str, root: str, select=None) -> str:
@@ -92,17 +102,19 @@ def stream_ingest(spark: SparkSession, folder: str, root: str) -> I.CatalogStore
                           extract_records=spark.read.parquet(records))
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{listings_path}/epoch={epoch}")
+        # Appending: a micro-batch replayed after a restart only repeats
+        # listing rows, which discovery removes as copies.
+        batch.write.mode("append").parquet(f"{listings_path}/epoch={epoch}")
         top = spark.read.parquet(listings_path).agg(F.max("run_id")).first()[0]
         if top is not None:
-            I.ingest_runs(landed(), store, upto=int(top) - 2, transitions_root=f"{root}/transitions")
+            I.ingest_runs(landed(), store, upto=int(top) - 2, keep_transitions=True)
 
     listings = _listing_fingerprints(read_stream(spark, folder, "file_listings"))
     q = (listings.writeStream.foreachBatch(on_batch)
          .option("checkpointLocation", f"{root}/checkpoints/file_listings").trigger(availableNow=True).start())
     q.awaitTermination()
     if I.path_exists(spark, listings_path):
-        I.ingest_runs(landed(), store, transitions_root=f"{root}/transitions")
+        I.ingest_runs(landed(), store, keep_transitions=True)
     return store
 
 
@@ -114,8 +126,7 @@ def stream_ingest_runs(spark: SparkSession, folder: str, root: str | None = None
 
 def stream_status_transitions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Status changes emitted run by run while runs stream in; each run's
-    transitions are written once under its run id before the run commits."""
+    transitions are committed with the run's catalog version, once."""
     root = root or scratch_path(spark, "stream-transitions")
-    stream_ingest(spark, folder, root)
-    return spark.read.parquet(f"{root}/transitions").select(
-        "file_path", F.col("run_id").cast("long").alias("run_id"), "previous_status", "status")
+    store = stream_ingest(spark, folder, root)
+    return store.committed_extra(I.TRANSITIONS, I.TRANSITION_SCHEMA)

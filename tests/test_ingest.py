@@ -87,8 +87,7 @@ def test_stream_ingest_equals_batch(spark, folder, replayed):
     root = scratch_path(spark, "stream")
     store = stream_jobs.stream_ingest(spark, folder, root)
     assert bag(store.read()[REGISTRY]) == bag(replayed.registry)
-    got = spark.read.parquet(f"{root}/transitions").select(
-        "file_path", F.col("run_id").cast("long"), "previous_status", "status")
+    got = store.committed_extra(I.TRANSITIONS, I.TRANSITION_SCHEMA)
     assert bag(got) == bag(jobs.P.status_transitions(replayed.attempts_in_order()))
     again = stream_jobs.stream_ingest(spark, folder, root)
     assert again.last_commit() == store.last_commit()
