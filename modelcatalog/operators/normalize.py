@@ -249,13 +249,15 @@ RAW_CHUNK = 4096
 def raw_extract_rows(parsed: DataFrame) -> DataFrame:
     """ModelRawExtracts rows: per decode and non-empty archived extract, its
     records as one JSON array in ``row_ord`` order, original keys and values
-    kept (unknown fields included).
+    kept (unknown fields included). Meant for decodes that loaded
+    successfully, whose records are all valid JSON objects, so the record
+    text is used as it is.
 
     Built in two steps so no single aggregation buffer holds a whole large
     extract's record list: records are first joined into ordered chunks of
     ``RAW_CHUNK`` rows (spread over tasks), then the chunk texts are joined.
     """
-    recs = parsed.where(F.col("extract_name").isin(*ARCHIVED_EXTRACTS) & F.col("fields").isNotNull())
+    recs = parsed.where(F.col("extract_name").isin(*ARCHIVED_EXTRACTS))
     chunk = (F.col("row_ord") / RAW_CHUNK).cast("long")
     chunks = recs.groupBy(*DECODE_KEYS, "extract_name", chunk.alias("_chunk")).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("row_ord", "record"))),

@@ -81,12 +81,15 @@ class CatalogStore:
     def read(self, version: int | None = None) -> dict[str, DataFrame]:
         """Catalog tables of a complete version (the newest by default); empty
         tables when nothing is committed yet."""
-        if version is None:
-            last = self.last_commit()
-            version = last[0] if last else None
-        if version is None:
+        commits = self.commits()
+        if version is not None:
+            commits = commits.where(F.col("version") == version)
+        row = commits.orderBy(F.col("version").desc()).first()
+        if row is None:
+            if version is not None:
+                raise KeyError(f"version {version} is not committed")
             return {t: self.spark.createDataFrame([], CATALOG_SCHEMAS[t]) for t in ALL_TABLES}
-        base = self.location(version)
+        base = row["location"]
         return {t: self.spark.read.schema(CATALOG_SCHEMAS[t]).parquet(f"{base}/{t}") for t in ALL_TABLES}
 
     def summaries(self) -> DataFrame:

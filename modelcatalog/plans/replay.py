@@ -69,13 +69,16 @@ class Replay:
         return N.model_decodes(self.inputs.decoded_models)
 
     @cached_property
-    def parsed(self) -> DataFrame:
-        """Distinct records with parsed fields; the de-duplicated records are
-        staged in folders per extract, so per-extract work reads its own."""
+    def records(self) -> DataFrame:
+        """Distinct records, staged in folders per extract so per-extract
+        work reads only its own."""
         records = distinct_records(self.inputs.extract_records)
-        if self.staged:
-            records = stage(records, "records", partition_by=["extract_name"])
-        return records.select(*RECORD_KEYS, "record", parse_fields(F.col("record")).alias("fields"))
+        return stage(records, "records", partition_by=["extract_name"]) if self.staged else records
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """Distinct records with their parsed fields."""
+        return self.records.select(*RECORD_KEYS, "record", parse_fields(F.col("record")).alias("fields"))
 
     @cached_property
     def normalized_all(self) -> DataFrame:
@@ -155,7 +158,7 @@ class Replay:
         elif table == "ModelMetadata":
             rows = self.normalized["metadata"].unionByName(self.metadata_dict, allowMissingColumns=True)
         elif table == "ModelRawExtracts":
-            rows = N.raw_extract_rows(self.parsed.join(
+            rows = N.raw_extract_rows(self.records.join(
                 winners.select(*DECODE_KEYS), DECODE_KEYS, "left_semi"))
         else:
             rows = self.normalized[N.TABLE_EXTRACT[table]]
