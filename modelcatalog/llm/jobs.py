@@ -17,6 +17,7 @@ from modelcatalog.llm.jaccard import join_similar
 from modelcatalog.llm.mixing import mix
 from modelcatalog.llm.packing import pack
 from modelcatalog.llm.quality import rank_quality
+from modelcatalog.llm.secrets import secret_spans
 from modelcatalog.llm.warc import archive_round_trip
 from modelcatalog.sources.tables import read_table
 
@@ -60,3 +61,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Group embeddings with a cosine of 0.9 or more."""
     return link_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """List the secrets of every document."""
+    return secret_spans(read_table(spark, folder, "documents"))
