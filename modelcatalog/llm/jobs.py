@@ -18,6 +18,7 @@ from modelcatalog.llm.mixing import mix
 from modelcatalog.llm.packing import pack
 from modelcatalog.llm.quality import rank_quality
 from modelcatalog.llm.secrets import secret_spans
+from modelcatalog.llm.toxicity import score_toxicity
 from modelcatalog.llm.warc import archive_round_trip
 from modelcatalog.sources.tables import read_table
 
@@ -66,3 +67,8 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """List the secrets of every document."""
     return secret_spans(read_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity; a third of the labels is held out."""
+    return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), fold(3, 1))
