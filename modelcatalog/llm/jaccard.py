@@ -206,3 +206,14 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     named = tied.join(lowest, "component").select("class", "component_id")
     return info.join(named, "class", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without those that a similar one with a smaller doc_id stands for.
+
+    All columns stay, and so do rows without id or words. Of rows that repeat
+    both id and text one stays.
+    """
+    groups = join_similar(docs, size, percent)
+    gone = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)

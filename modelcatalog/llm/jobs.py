@@ -18,6 +18,7 @@ from modelcatalog.llm.mixing import mix
 from modelcatalog.llm.packing import pack
 from modelcatalog.llm.quality import rank_quality
 from modelcatalog.llm.secrets import secret_spans
+from modelcatalog.llm.substrings import remove_repeated
 from modelcatalog.llm.toxicity import score_toxicity
 from modelcatalog.llm.warc import archive_round_trip
 from modelcatalog.sources.tables import read_table
@@ -72,3 +73,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's toxicity; a third of the labels is held out."""
     return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), fold(3, 1))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere."""
+    return remove_repeated(read_table(spark, folder, "documents")).drop("kept")

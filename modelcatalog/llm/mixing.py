@@ -122,3 +122,10 @@ def mix(docs: DataFrame, weights: list[float] = (5, 2, 1), most: float = 3) -> D
     rates = tilted_rates(source_targets(sizes, list(weights), most))
     return extra_copies(sizes, rates).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def repeat_to_mix(docs: DataFrame, weights: list[float] = (5, 2, 1), most: float = 3) -> DataFrame:
+    """The documents, each as often as the mix takes it (some not at all), with all their columns."""
+    copies = mix(docs, weights, most).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    return docs.join(copies, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies"))) \
+        .select(*docs.columns)
