@@ -55,7 +55,7 @@ class WordEncoder:
         new = [w for w in words if w not in known]
         # A letter and a following comma or full stop are never one token.
         stems = {w: w[:-1] for w in new if w[-1] in ".," and w[-2:-1].isalpha()}
-        fresh = list({s for w in new if (s := stems.get(w, w)) not in known} | ({".", ","} - known.keys()))
+        fresh = list({s for w in new if (s := stems.get(w, w)) not in known} | {c for c in ".," if c not in known})
         for word, e in zip(fresh, self.tokenizer.encode_batch(fresh, add_special_tokens=False), strict=True):
             known[word] = np.array(e.ids, "<u4").tobytes()
         for word, stem in stems.items():
