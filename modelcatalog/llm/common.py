@@ -128,3 +128,27 @@ def shingle_hashes(texts: list[bytes], size: int) -> list[np.ndarray]:
             words = distinct_sorted(total)
         out.append(words)
     return out
+
+
+#: Slots of the filter that ``likely`` spreads; a prime, so that regular ids spread too.
+SLOTS = 1_048_573
+
+
+def likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, text) of ``docs`` without most rows whose id isn't in ``ids``.
+
+    For a join that needs few of the texts: the others stay out of its shuffle.
+    The filter has a fixed size; the more ids, the more it lets through.
+    """
+    slot = F.pmod(F.col("doc_id").cast("long"), F.lit(SLOTS))
+    wanted = np.zeros(SLOTS, bool)
+    wanted[np.array(ids.select(slot.alias("slot")).where("slot is not null").distinct().toArrow()["slot"], np.int64)] = True
+    bits = np.packbits(wanted)
+
+    def run(batches):
+        open_slots = np.unpackbits(bits, count=SLOTS).astype(bool)
+        for b in batches:
+            yield b.filter(pa.array(open_slots[np.array(b.column("doc_id"), np.int64) % SLOTS]))
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    return rows.mapInArrow(run, "doc_id long, text string")

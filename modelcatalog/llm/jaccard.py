@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelcatalog.llm.common import map_batches, shingle_hashes, shuffle_partitions, utf8
+from modelcatalog.llm.common import likely, map_batches, shingle_hashes, shuffle_partitions, utf8
 from modelcatalog.operators.components import components
 from modelcatalog.session import stage
 
@@ -134,8 +134,17 @@ def possible(a: str, b: str, percent: int) -> Column:
         & (F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place")) >= need) & (differ <= n + m - 2 * need)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (src, dst) whose shared shingles reach the threshold."""
+def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (src, dst) of classes whose shared shingles reach the threshold.
+
+    Only the texts behind these pairs are read as whole sets.
+    """
+    def packed(batches):
+        for b in batches:
+            sets = shingle_hashes(utf8(b["text"]), size)
+            own = [(c, s.tobytes()) for c, s in zip(b["class"].to_pylist(), sets) if set_id(s) == c]
+            yield dict(zip(["class", "set"], zip(*own) if own else [[], []]))
+
     def step(batches):
         for b in batches:
             keep = []
@@ -147,9 +156,14 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             keep = np.array(keep, bool)
             yield {"src": np.array(b["src"])[keep], "dst": np.array(b["dst"])[keep]}
 
-    full = pairs.distinct().join(sets.select(F.col("class").alias("src"), F.col("set").alias("x")), "src") \
+    pairs = stage(pairs.distinct(), "pairs")
+    ends = pairs.select(F.explode(F.array("src", "dst")).alias("class")).distinct()
+    wanted = stage(ends.join(classes.select("class", "doc_id"), "class"), "wanted")
+    texts = likely(docs, wanted).join(wanted, "doc_id").select("class", "text")
+    sets = stage(map_batches(texts, packed, "class long, set binary").dropDuplicates(["class"]), "candidates")
+    full = pairs.join(sets.select(F.col("class").alias("src"), F.col("set").alias("x")), "src") \
         .join(sets.select(F.col("class").alias("dst"), F.col("set").alias("y")), "dst").select("src", "dst", "x", "y")
-    return map_batches(full, step, "src long, dst long")
+    return stage(map_batches(full, step, "src long, dst long"), "links")
 
 
 def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -169,26 +183,17 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         .orderBy(F.desc("times"), "shingle").limit(RANKED).select("shingle").toArrow()
     by_rank = np.array(frequent["shingle"], dtype=np.int64).view(np.uint64)
     info = rows.where("shingle is null").drop("shingle", "times")
-    classes = info.where("n > 0").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), *[F.first(f"b{i}").alias(f"b{i}") for i in range(4)])
+    classes = stage(info.where("n > 0").groupBy("class").agg(
+        F.min("doc_id").alias("doc_id"), *[F.first(f"b{i}").alias(f"b{i}") for i in range(4)]), "classes")
     shared = shared_only(prefixes(docs, by_rank, size, percent)).join(classes, "class")
     shared = stage(shared, "shared")
 
-    def packed(batches):
-        for b in batches:
-            yield {"class": b["class"], "set": [s.tobytes() for s in shingle_hashes(utf8(b["text"]), size)]}
-
-    wanted = shared.select("class", "doc_id").distinct()
-    sets = stage(map_batches(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-                             .dropDuplicates(["class"]).select("class", "text"), packed, "class long, set binary"),
-                 "candidates")
-
     mixed = Window.partitionBy("shingle").orderBy(F.xxhash64("class", "shingle"), "class")
     fields = ["class", "n", "place", *[f"b{i}" for i in range(4)]]
     beside = shared.select(F.struct(*fields).alias("a"), F.lag(F.struct(*fields)).over(mixed).alias("b"))
     near = beside.where(F.col("b").isNotNull() & possible("a", "b", percent)) \
         .select(F.least("a.class", "b.class").alias("src"), F.greatest("a.class", "b.class").alias("dst"))
-    first = stage(verified(near, sets, percent), "neighbours")
+    first = verified(near, docs, classes, size, percent)
     groups = components(first)
     grouped = shared.join(groups.withColumnRenamed("node", "class"), "class", "left") \
         .withColumn("group", F.coalesce("component", "class")).drop("component", "doc_id")
@@ -199,7 +204,7 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     across = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class") < F.col("b.class"))
                     & (F.col("a.group") != F.col("b.group")) & possible("a", "b", percent)) \
         .select(F.col("a.class").alias("src"), F.col("b.class").alias("dst"))
-    links = first.unionByName(verified(across, sets, percent))
+    links = first.unionByName(verified(across, docs, classes, size, percent))
     tied = classes.select("class", "doc_id").join(components(links).withColumnRenamed("node", "class"), "class", "left") \
         .withColumn("component", F.coalesce("component", "class"))
     lowest = tied.groupBy("component").agg(F.min("doc_id").alias("component_id"))
