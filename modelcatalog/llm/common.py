@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 WORD_GAP = r"\x20\x09-\x0D"
 
 
+#: Rows that a task's Python code holds at once.
+ROWS = 2048
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
@@ -35,7 +39,8 @@ def map_batches(df: DataFrame, step: Callable[[Iterator[dict]], Iterator[dict]],
     arrow = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches):
-        rows = ({n: b.column(i) for i, n in enumerate(b.schema.names)} for b in batches)
+        parts = (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS))
+        rows = ({n: b.column(i) for i, n in enumerate(b.schema.names)} for b in parts)
         for out in step(rows):
             yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
 

@@ -43,8 +43,9 @@ def set_rows(docs: DataFrame, size: int) -> DataFrame:
         for b in batches:
             sets = shingle_hashes(utf8(b["text"]), size)
             names = [set_id(s) for s in sets]
-            parity = [np.packbits(np.bincount(s >> np.uint64(56), minlength=256) & 1) for s in sets]
-            bits = np.array(parity, np.uint8).reshape(-1, 32).view(np.int64)
+            counts = np.array([np.bincount(s >> np.uint64(56), minlength=256) for s in sets]).reshape(-1, 256)
+            bits = np.packbits((counts & 1).astype(np.uint8), axis=1).view(np.int64)
+            counts = np.minimum(counts, 255).astype(np.uint8)
             apart = {n: s for n, s in zip(names, sets)}
             every = np.sort(np.concatenate([*apart.values(), np.zeros(0, np.uint64)]))
             first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])) if len(every) else every
@@ -53,11 +54,12 @@ def set_rows(docs: DataFrame, size: int) -> DataFrame:
             k = len(often)
             yield {"doc_id": b["doc_id"].to_pylist() + [None] * k,
                    "n": [len(s) for s in sets] + [0] * k, "class": names + [0] * k,
+                   "counts": [c.tobytes() for c in counts] + [None] * k,
                    **{f"b{i}": [*bits[:, i], *[0] * k] for i in range(4)},
                    "shingle": [None] * len(sets) + often.tolist(), "times": [0] * len(sets) + times[times > 1].tolist()}
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), step,
-                       "doc_id long, n long, class long, b0 long, b1 long, b2 long, b3 long, shingle long, times long")
+                       "doc_id long, n long, class long, counts binary, b0 long, b1 long, b2 long, b3 long, shingle long, times long")
 
 
 def prefixes(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
@@ -137,7 +139,8 @@ def possible(a: str, b: str, percent: int) -> Column:
 def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (src, dst) of classes whose shared shingles reach the threshold.
 
-    Only the texts behind these pairs are read as whole sets.
+    How many shingles each of 256 hash ranges holds tells most other pairs
+    apart; only the texts behind what remains are read as whole sets.
     """
     def packed(batches):
         for b in batches:
@@ -156,7 +159,17 @@ def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, p
             keep = np.array(keep, bool)
             yield {"src": np.array(b["src"])[keep], "dst": np.array(b["dst"])[keep]}
 
-    pairs = stage(pairs.distinct(), "pairs")
+    def alike(batches):
+        for b in batches:
+            x, y = (np.frombuffer(b"".join(b[c].to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16) for c in "xy")
+            n = np.array(b["n"], np.int64)
+            keep = np.abs(x - y).sum(axis=1) <= n - 2 * -(-percent * n // (100 + percent))
+            yield {"src": np.array(b["src"])[keep], "dst": np.array(b["dst"])[keep]}
+
+    rough = pairs.distinct().join(classes.select(F.col("class").alias("src"), F.col("counts").alias("x"), F.col("n").alias("_n")), "src") \
+        .join(classes.select(F.col("class").alias("dst"), F.col("counts").alias("y"), F.col("n").alias("_m")), "dst") \
+        .select("src", "dst", "x", "y", (F.col("_n") + F.col("_m")).alias("n"))
+    pairs = stage(map_batches(rough, alike, "src long, dst long"), "pairs")
     ends = pairs.select(F.explode(F.array("src", "dst")).alias("class")).distinct()
     wanted = stage(ends.join(classes.select("class", "doc_id"), "class"), "wanted")
     texts = likely(docs, wanted).join(wanted, "doc_id").select("class", "text")
@@ -182,10 +195,11 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     frequent = rows.where("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times")) \
         .orderBy(F.desc("times"), "shingle").limit(RANKED).select("shingle").toArrow()
     by_rank = np.array(frequent["shingle"], dtype=np.int64).view(np.uint64)
-    info = rows.where("shingle is null").drop("shingle", "times")
+    info = rows.where("shingle is null").drop("shingle", "times")  # unused columns aren't read
     classes = stage(info.where("n > 0").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), *[F.first(f"b{i}").alias(f"b{i}") for i in range(4)]), "classes")
-    shared = shared_only(prefixes(docs, by_rank, size, percent)).join(classes, "class")
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("counts").alias("counts"),
+        *[F.first(f"b{i}").alias(f"b{i}") for i in range(4)]), "classes")
+    shared = shared_only(prefixes(docs, by_rank, size, percent)).join(classes.drop("n", "counts"), "class")
     shared = stage(shared, "shared")
 
     mixed = Window.partitionBy("shingle").orderBy(F.xxhash64("class", "shingle"), "class")
