@@ -40,7 +40,6 @@ def components(edges: DataFrame, within: list[str] | None = None) -> DataFrame:
         both = links.unionByName(links.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst")))
         low = lowest(both).withColumn("_low", F.least("_low", "src"))
         large = pairs(both.where(F.col("dst") > F.col("src")).join(low, [*keys, "src"]), F.col("dst"), F.col("_low"))
-        large = fix(large)
         small = large.join(lowest(large), [*keys, "src"])
         links = fix(pairs(small.select(*keys, F.explode(F.array("src", "dst")).alias("src"), "_low"),
                           F.col("src"), F.col("_low")))
