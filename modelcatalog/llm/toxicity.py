@@ -258,7 +258,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, label:
     rows = stage(map_batches(docs, step, "doc_id long, features array<double>"), "features")
     table = rows.join(F.broadcast(known.where(~half)), "doc_id").select("features", "_label").toArrow()
     y = np.array(table["_label"], int)
-    x = np.array([v.as_py() for v in table["features"]], float).reshape(len(y), -1)
+    x = np.array([v.as_py() for v in table["features"]], float).reshape(len(y), 5)
     w = logistic(x, y) if weights and 0 < y.sum() < len(y) else np.array([0.0] * 5 + [-3.0])
     value = sum((F.element_at("features", i + 1) * float(c) for i, c in enumerate(w[:-1])), F.lit(float(w[-1])))
     # An even chance by both labels alike is where documents start to count as toxic.
