@@ -32,7 +32,7 @@ def parse_fields(record: Column) -> Column:
     NULL when the text is not a valid JSON object (arrays, scalars and
     truncated text included).
     """
-    return F.from_json(record, FIELDS_TYPE)
+    return F.from_json(record, FIELDS_TYPE, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def kind(v: Column) -> Column:
@@ -62,19 +62,23 @@ def _is_nested(k: Column) -> Column:
     return k.startswith("OBJECT") | k.startswith("ARRAY")
 
 
+def whole_number(v: Column) -> Column:
+    """A whole double as plain digits, however many."""
+    return F.coalesce(v.try_cast("decimal(38,0)").cast("string"), F.format_string("%.0f", v))
+
+
 def as_text(v: Column, k: Column | None = None) -> Column:
     """Catalog text of a raw value; NULL for absent or JSON null.
 
     ``k`` is the value's :func:`kind` when already computed."""
     k = kind(v) if k is None else k
     as_double = F.try_variant_get(v, "$", "double")
-    integral_double = _is_float(k) & (F.abs(as_double) < F.lit(9.0e18)) & \
-        (as_double == F.floor(as_double))
+    integral_double = _is_float(k) & (as_double == F.rint(as_double))
     return (
         F.when(k.isNull() | (k == "VOID"), F.lit(None).cast("string"))
         .when(k == "STRING", v.cast("string"))
         .when(k == "BOOLEAN", F.when(v.cast("boolean"), F.lit("True")).otherwise(F.lit("False")))
-        .when(integral_double, F.try_variant_get(v, "$", "bigint").cast("string"))
+        .when(integral_double, whole_number(as_double))
         .when(_is_nested(k), F.to_json(v))
         .otherwise(v.cast("string"))
     )

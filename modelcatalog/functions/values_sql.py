@@ -26,8 +26,8 @@ def as_text(v: str, k: str) -> str:
     return (f"CASE WHEN {_ABSENT.format(k=k)} THEN CAST(NULL AS STRING) "
             f"WHEN {k} = 'STRING' THEN CAST({v} AS STRING) "
             f"WHEN {k} = 'BOOLEAN' THEN CASE WHEN CAST({v} AS BOOLEAN) THEN 'True' ELSE 'False' END "
-            f"WHEN {k} IN ('DOUBLE', 'FLOAT') AND abs({d}) < 9.0E18 AND {d} = floor({d}) "
-            f"THEN CAST(try_variant_get({v}, '$', 'bigint') AS STRING) "
+            f"WHEN {k} IN ('DOUBLE', 'FLOAT') AND {d} = rint({d}) "
+            f"THEN coalesce(CAST(try_cast({d} AS DECIMAL(38,0)) AS STRING), format_string('%.0f', {d})) "
             f"WHEN {_NESTED.format(k=k)} THEN to_json({v}) "
             f"ELSE CAST({v} AS STRING) END")
 

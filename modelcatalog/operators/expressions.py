@@ -29,7 +29,7 @@ _SOURCE_CALL = (r'(?<![\p{L}\p{Nd}.#"])(\p{L}[\p{L}\p{Nd}]*(?:\.\p{L}[\p{L}\p{Nd
 _MEASURE_REF = r"(?<![\p{L}\p{Nd}_'\]])\[([^\]]*)\]"
 # 'Table'[Column] ('' inside the quotes is one quote) or Table[Column] with a
 # bare table name of letters, digits and '_'.
-_QUOTED_COLUMN_REF = r"'((?:[^']|'')*)'\[([^\]]*)\]"
+_QUOTED_COLUMN_REF = r"'((?:[^']++|'')*+)'\[([^\]]*)\]"
 _BARE_COLUMN_REF = r"(?<![\p{L}\p{Nd}_'])([\p{L}\p{Nd}_]+)\[([^\]]*)\]"
 
 

@@ -13,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelcatalog.operators.components import components
 from modelcatalog.session import fix
 
-MAX_ROUNDS = 10_000
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(FileId, node, component): each node labelled with the smallest node
@@ -24,25 +23,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes``: FileId, node. ``edges``: FileId, src, dst.
     """
-    und = edges.select("FileId", "src", "dst").unionByName(
-        edges.select("FileId", F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .where(F.col("src") != F.col("dst")).distinct()
-    und = fix(und)
-    labels = fix(nodes.select("FileId", "node").distinct().withColumn("component", F.col("node")))
-    for _ in range(MAX_ROUNDS):
-        offered = und.join(labels.select("FileId", F.col("node").alias("src"), F.col("component").alias("_l")),
-                           ["FileId", "src"]) \
-            .groupBy("FileId", F.col("dst").alias("node")).agg(F.min("_l").alias("_best"))
-        nxt = labels.join(offered, ["FileId", "node"], "left").select(
-            "FileId", "node",
-            F.when(F.col("_best").isNotNull() & (F.col("_best") < F.col("component")), F.col("_best"))
-            .otherwise(F.col("component")).alias("component"),
-            (F.col("_best").isNotNull() & (F.col("_best") < F.col("component"))).alias("_changed"))
-        nxt = fix(nxt)
-        if nxt.where("_changed").limit(1).count() == 0:
-            return nxt.drop("_changed")
-        labels = nxt.drop("_changed")
-    raise RuntimeError("connected components did not converge")
+    found = components(edges.select("FileId", "src", "dst"), ["FileId"])
+    return nodes.select("FileId", "node").distinct().join(found, ["FileId", "node"], "left") \
+        .withColumn("component", F.coalesce("component", "node"))
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -52,7 +35,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     hop = base.select("FileId", F.col("src").alias("_mid"), F.col("dst").alias("_next"))
     reach = base
     delta = base
-    for _ in range(MAX_ROUNDS):
+    while True:
         step = delta.withColumnRenamed("dst", "_mid").join(hop, ["FileId", "_mid"]) \
             .select("FileId", "src", F.col("_next").alias("dst")).distinct()
         new = fix(step.join(reach, ["FileId", "src", "dst"], "left_anti"))
@@ -60,7 +43,6 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
             return reach
         reach = fix(reach.unionByName(new))
         delta = new
-    raise RuntimeError("transitive closure did not converge")
 
 
 def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -82,7 +64,7 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     dag = e.join(acyclic_nodes.select("FileId", F.col("node").alias("src")), ["FileId", "src"], "left_semi")
     dag = fix(dag)
     depth = fix(acyclic_nodes.withColumn("depth", F.lit(0)))
-    for _ in range(MAX_ROUNDS):
+    while True:
         longer = dag.join(depth.select("FileId", F.col("node").alias("dst"), F.col("depth").alias("_d")),
                           ["FileId", "dst"]) \
             .groupBy("FileId", F.col("src").alias("node")).agg((F.max("_d") + 1).alias("_cand"))

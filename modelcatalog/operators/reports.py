@@ -121,7 +121,7 @@ def case_collisions(model_tables: DataFrame, columns: DataFrame) -> DataFrame:
     """Table names within a report differing only by case or surrounding blanks."""
     names = model_tables.select("FileId", "TableName").unionByName(
         columns.select("FileId", "TableName")).where(F.col("TableName").isNotNull()).distinct()
-    folded = F.lower(F.regexp_replace(F.col("TableName"), r"^\s+|\s+$", ""))
+    folded = F.lower(F.regexp_replace(F.col("TableName"), r"(?U)^\s+|\s+$", ""))
     g = names.groupBy("FileId", folded.alias("folded_name")).agg(
         F.array_sort(F.collect_set("TableName")).alias("variants"))
     return g.where(F.size("variants") >= 2)

@@ -26,8 +26,6 @@ from modelcatalog.session import fix
 ENTRY_SCHEMA = "path string, is_dir boolean, file_size long, modified_at timestamp_ntz"
 LISTING_SCHEMA = ("run_id long, file_path string, file_size long, modified_at timestamp_ntz, "
                   "FileHash string, readable boolean")
-CHUNK = 1 << 20
-MAX_DEPTH = 10_000
 
 
 def _list_dirs(batches):
@@ -50,15 +48,12 @@ def _list_dirs(batches):
 
 
 def sha256_file(path: str) -> str | None:
-    """Lower-hex SHA-256 of a file read in 1 MiB chunks; None if unreadable."""
-    h = hashlib.sha256()
+    """Lower-hex SHA-256 of a file, read in parts; None if unreadable."""
     try:
-        with open(path, "rb") as f:
-            for chunk in iter(lambda: f.read(CHUNK), b""):
-                h.update(chunk)
+        with open(path, "rb", buffering=0) as content:
+            return hashlib.file_digest(content, "sha256").hexdigest()
     except OSError:
         return None
-    return h.hexdigest()
 
 
 def _fingerprint(batches):
@@ -78,7 +73,7 @@ def list_share(spark: SparkSession, root: str, run_id: int, partitions: int | No
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     frontier = spark.createDataFrame([(os.path.abspath(root),)], "path string")
     files = spark.createDataFrame([], ENTRY_SCHEMA)
-    for _ in range(MAX_DEPTH):
+    while True:
         entries = fix(frontier.repartition(n, "path").mapInPandas(_list_dirs, ENTRY_SCHEMA))
         files = files.unionByName(entries.where(~F.col("is_dir")))
         frontier = entries.where(F.col("is_dir")).select("path")
