@@ -22,6 +22,8 @@ ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
 #: Strings that the models judge: whole runs of the characters secrets are made of.
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
+#: Words and identifiers that train the model of ordinary strings: letters, then digits at most.
+ORDINARY = "(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{4,}[0-9]{0,4}(?![A-Za-z0-9+/_=-])"
 KINDS = ["assign", "access", "hex", "random"]
 
 #: Character classes of the models: 26 capitals, 26 small letters, 10 digits, others.
@@ -95,12 +97,12 @@ def samples(docs: DataFrame, patterned: DataFrame) -> DataFrame:
     """Labelled strings: what the patterns found, and words of documents where they found nothing."""
     spans = F.flatten(F.array("assign", "access", "hex"))
     secret = patterned.where(F.size(spans) > 0).select("text", F.explode(spans).alias("s")).select(
-        F.expr("regexp_extract(substring(text, s.start + 1, s.end - s.start), '[A-Za-z0-9+/_=-]+$', 0)").alias("word"))
+        F.expr("regexp_extract(substring(text, s.start + 1, s.end - s.start), '[A-Za-z0-9+/_-]+=*$', 0)").alias("word"))
     secret = secret.where(F.length("word") >= 16).distinct()
     every = max(1, docs.count() // ORDINARY_DOCUMENTS)
     sampled = found_by_patterns(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0))
     plain = sampled.where(F.size(spans) == 0) \
-        .select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("word"))
+        .select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("word"))
     return secret.withColumn("random", F.lit(True)).unionByName(plain.distinct().withColumn("random", F.lit(False)))
 
 
