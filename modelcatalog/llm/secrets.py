@@ -32,6 +32,8 @@ CLASSES = 63
 ORDINARY_DOCUMENTS = 5_000
 #: Log-likelihood ratio per character from which a string counts as random.
 RANDOM_FROM = 0.5
+#: How many sightings of a first character its successors' general frequency counts for.
+BACKED = 20
 
 
 def matches(text: Column, pattern: str, group: int | None = None, least: int = 0) -> Column:
@@ -76,14 +78,21 @@ def transition_ratios(samples: DataFrame) -> list[float]:
     """
     counts = samples.where(F.length("word") > 1).select("random", F.explode(steps(F.col("word"))).alias("step")) \
         .groupBy("random", "step").agg(F.count(F.lit(1)).alias("n")).collect()
-    pairs = {r: [0.5] * CLASSES ** 2 for r in (True, False)}
-    for r in counts:
-        pairs[r.random][r.step] += r.n
-    if not any(r.random for r in counts) or all(r.random for r in counts):
+    if len({r.random for r in counts}) < 2:
         return [0.0] * CLASSES ** 2
-    after = {r: [sum(p[c * CLASSES:(c + 1) * CLASSES]) for c in range(CLASSES)] for r, p in pairs.items()}
-    return [log(pairs[True][s] / after[True][s // CLASSES]) - log(pairs[False][s] / after[False][s // CLASSES])
-            for s in range(CLASSES ** 2)]
+    chances = {}
+    for kind in (True, False):
+        pairs, first, second = [0] * CLASSES ** 2, [0] * CLASSES, [1] * CLASSES
+        for r in counts:
+            if r.random == kind:
+                pairs[r.step] += r.n
+                first[r.step // CLASSES] += r.n
+                second[r.step % CLASSES] += r.n
+        # Pairs seen rarely lean on how common their second character is.
+        common = [n / sum(second) for n in second]
+        chances[kind] = [(pairs[s] + BACKED * common[s % CLASSES]) / (first[s // CLASSES] + BACKED)
+                         for s in range(CLASSES ** 2)]
+    return [log(r / o) for r, o in zip(chances[True], chances[False])]
 
 
 def found_by_patterns(docs: DataFrame) -> DataFrame:
