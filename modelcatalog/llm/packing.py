@@ -34,7 +34,7 @@ from modelcatalog.session import stage
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, _task int, _rank long"
 #: Distinct words whose ids a worker remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_500_000
 
 
 class WordEncoder:
@@ -53,13 +53,15 @@ class WordEncoder:
             self.known = {"": b""}
         known = self.known
         new = [w for w in words if w not in known]
-        # A letter and a following comma or full stop are never one token.
-        stems = {w: w[:-1] for w in new if w[-1] in ".," and w[-2:-1].isalpha()}
-        fresh = list({s for w in new if (s := stems.get(w, w)) not in known} | {c for c in ".," if c not in known})
-        for word, e in zip(fresh, self.tokenizer.encode_batch(fresh, add_special_tokens=False), strict=True):
+        # Letters are the same in lower case, and never one token with a following comma or full stop.
+        stems = {w: (core.lower() if core.isascii() else core, w[len(core):]) for w in new
+                 if (core := w[:-1] if w[-1] in ".," else w).isalpha()}
+        cores = {stems[w][0] if w in stems else w for w in new}
+        fresh = [c for c in cores | {".", ","} if c not in known]
+        for word, e in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
             known[word] = np.array(e.ids, "<u4").tobytes()
-        for word, stem in stems.items():
-            known[word] = known[stem] + known[word[-1]]
+        for word, (core, end) in stems.items():
+            known[word] = known[core] + known[end]
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
