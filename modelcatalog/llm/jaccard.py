@@ -8,7 +8,7 @@ show that too many shingles differ. What remains is verified once per pair.
 
 Documents with equal sets form one class. As the result is groups, a pair needs
 no look when both classes are already in one group: a first pass ties each
-class to one neighbour per shared shingle, and only pairs across the groups
+class to a few neighbours per shared shingle, and only pairs across the groups
 this yields are joined in full. So a group of thousands of near copies costs
 about as many pairs as it has members, and no link between groups is missed.
 """
@@ -26,6 +26,8 @@ from modelcatalog.session import stage
 
 #: Shingles whose place in the order follows their frequency; all others come first, by hash.
 RANKED = 1 << 16
+#: Neighbours that the first pass ties a class to, for each shared shingle.
+NEIGHBOURS = 6
 
 
 def signed(values: np.ndarray) -> np.ndarray:
@@ -202,10 +204,11 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     shared = shared_only(prefixes(docs, by_rank, size, percent)).join(classes.drop("n", "counts"), "class")
     shared = stage(shared, "shared")
 
-    mixed = Window.partitionBy("shingle").orderBy(F.xxhash64("class", "shingle"), "class")
+    mixed = Window.partitionBy("shingle").orderBy(F.xxhash64("class", "shingle"), "class").rowsBetween(-NEIGHBOURS, -1)
     fields = ["class", "n", "place", *[f"b{i}" for i in range(4)]]
-    beside = shared.select(F.struct(*fields).alias("a"), F.lag(F.struct(*fields)).over(mixed).alias("b"))
-    near = beside.where(F.col("b").isNotNull() & possible("a", "b", percent)) \
+    own = F.struct(*fields)
+    beside = shared.select(own.alias("a"), F.collect_list(own).over(mixed).alias("_b")).select("a", F.explode("_b").alias("b"))
+    near = beside.where(possible("a", "b", percent)) \
         .select(F.least("a.class", "b.class").alias("src"), F.greatest("a.class", "b.class").alias("dst"))
     first = verified(near, docs, classes, size, percent)
     groups = components(first)
