@@ -25,6 +25,11 @@ _M_CALL = r'(?<![\p{L}\p{Nd}.#"])(\p{L}[\p{L}\p{Nd}]*(?:\.\p{L}[\p{L}\p{Nd}]*)+)
 # second one: Sql.Database("server", "database"), Web.Contents("url")...
 _SOURCE_CALL = (r'(?<![\p{L}\p{Nd}.#"])(\p{L}[\p{L}\p{Nd}]*(?:\.\p{L}[\p{L}\p{Nd}]*)+)\(\s*'
                 r'"([^"]*)"(?:\s*,\s*"([^"]*)")?')
+# Libraries that work on values at hand; their calls read no source.
+_VALUE_LIBRARIES = ["Binary", "Byte", "Character", "Combiner", "Comparer", "Currency", "Date", "DateTime",
+                    "DateTimeZone", "Decimal", "Double", "Duration", "Error", "Expression", "Function", "Json",
+                    "Lines", "List", "Logical", "Number", "Record", "Replacer", "Splitter", "Table", "Text",
+                    "Time", "Type", "Uri", "Value", "Xml"]
 # '[' name ']' whose '[' follows no letter, digit, '_', quote or ']'.
 _MEASURE_REF = r"(?<![\p{L}\p{Nd}_'\]])\[([^\]]*)\]"
 # 'Table'[Column] ('' inside the quotes is one quote) or Table[Column] with a
@@ -134,5 +139,6 @@ def data_source_inventory(power_queries: DataFrame) -> DataFrame:
         F.regexp_extract("_call", _SOURCE_CALL, 1).alias("connector"),
         F.regexp_extract("_call", _SOURCE_CALL, 2).alias("source"),
         F.nullif(F.regexp_extract("_call", _SOURCE_CALL, 3), F.lit("")).alias("detail"))
+    parts = parts.where(~F.substring_index("connector", ".", 1).isin(_VALUE_LIBRARIES))
     return parts.groupBy("connector", "source", "detail").agg(
         F.count(F.lit(1)).alias("queries"), F.count_distinct("FileId").alias("files"))

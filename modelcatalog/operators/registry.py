@@ -15,19 +15,19 @@ from modelcatalog.operators.numbering import dense_index
 from modelcatalog.schemas import CATALOG_SCHEMAS, CHILD_TABLES, REGISTRY, conform
 
 
-def next_file_id(registry: DataFrame) -> int:
-    """First unused FileId: one more than the largest ever given out that is
-    still registered (a single aggregate value)."""
-    top = registry.agg(F.max("FileId")).first()[0]
-    return int(top or 0) + 1
+def largest_file_id(registry: DataFrame) -> int:
+    """The largest registered FileId, 0 without any."""
+    return int(registry.agg(F.max("FileId")).first()[0] or 0)
 
 
-def register_files(registry: DataFrame, discovered_run: DataFrame) -> DataFrame:
+def register_files(registry: DataFrame, discovered_run: DataFrame, last_file_id: int = 0) -> DataFrame:
     """Upsert one run's discovered files by path key, marking them Pending.
 
     A known path keeps its FileId and takes the run's name, path, size, hash
     and start time, with status ``Pending`` and no finish time or message. A
-    new path gets the next FileId in scan order. Other rows are untouched.
+    new path gets the next FileId in scan order, above ``last_file_id`` (the
+    largest ever given out) so that ids of removed files are not used again.
+    Other rows are untouched.
     ``discovered_run`` has one row per path (see
     :func:`modelcatalog.sources.discovery.discovered_files`).
     """
@@ -38,7 +38,8 @@ def register_files(registry: DataFrame, discovered_run: DataFrame) -> DataFrame:
     matched = batch.join(known, "FilePathHash", "left")
     old = matched.where(F.col("FileId").isNotNull())
     new = matched.where(F.col("FileId").isNull()).drop("FileId")
-    new = dense_index(new, [path_parts(F.col("file_path"))], "FileId", start=next_file_id(registry))
+    start = max(last_file_id, largest_file_id(registry)) + 1
+    new = dense_index(new, [path_parts(F.col("file_path"))], "FileId", start=start)
     pending = old.unionByName(new).select(
         F.col("FileId").cast("int").alias("FileId"), "FileName", F.col("file_path").alias("FilePath"),
         "FilePathHash", "FileSizeBytes", "FileHash", F.col("started_at").alias("ScanStartedAt"),

@@ -70,13 +70,16 @@ def top_with_ties(df: DataFrame, value: str, k: int, rank_name: str) -> DataFram
 
     The ``k``-th largest value comes from ``orderBy().limit(k)``, which keeps
     a top ``k`` per task and merges those, so no task sees more than a few
-    ``k`` rows; only rows at or above that cut are ranked.
+    ``k`` rows. At most ``k`` distinct values reach that cut; they are ranked
+    by their counts, so rows tied at the cut never meet in one task.
     """
     nonnull = df.where(F.col(value).isNotNull())
     cut = nonnull.select(value).orderBy(F.col(value).desc()).limit(k).agg(F.min(value).alias("_cut"))
     cand = nonnull.join(F.broadcast(cut), F.col(value) >= F.col("_cut")).drop("_cut")
-    ranked = cand.withColumn(rank_name, F.rank().over(Window.orderBy(F.col(value).desc())).cast("int"))
-    return ranked.where(F.col(rank_name) <= k)
+    larger = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = cand.groupBy(value).count().select(
+        value, (F.coalesce(F.sum("count").over(larger), F.lit(0)) + 1).cast("int").alias(rank_name))
+    return cand.join(F.broadcast(ranks), value).select(*df.columns, rank_name)
 
 
 def storage_top_columns(statistics: DataFrame, k: int = 100) -> DataFrame:

@@ -27,9 +27,11 @@ def name_tokens(table: str = "TableName", column: str = "ColumnName"):
     return F.concat(words(table, "t:"), words(column, "c:"), whole)
 
 
-def held_out(key: str, share: float = 0.2, seed: int = 17):
-    """Deterministic split flag from a seeded hash of the row key."""
-    u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11).cast("double") / F.lit(float(1 << 53))
+def held_out(share: float = 0.2, seed: int = 17):
+    """Deterministic split flag by table and column name, so that no pair of
+    names is both learned from and tested."""
+    names = [F.lower(F.coalesce(F.col(c), F.lit(""))) for c in ("TableName", "ColumnName")]
+    u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *names), 11).cast("double") / F.lit(float(1 << 53))
     return u < F.lit(share)
 
 
@@ -41,7 +43,7 @@ def data_type_from_name(columns: DataFrame, key: str = "ModelColumnId") -> DataF
     accuracy), filled (DataType was empty and the prediction fills it).
     """
     rows = columns.select(key, "FileId", "TableName", "ColumnName", "DataType",
-                          name_tokens().alias("_tokens"), held_out(key).alias("held_out"))
+                          name_tokens().alias("_tokens"), held_out().alias("held_out"))
     tf = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=NUM_FEATURES)
     feats = tf.transform(rows)
     train = feats.where(F.col("DataType").isNotNull() & ~F.col("held_out"))

@@ -23,14 +23,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelcatalog.operators.registry import finalize_files, register_files, replace_children
+from modelcatalog.operators.registry import finalize_files, largest_file_id, register_files, replace_children
 from modelcatalog.plans.replay import Replay
-from modelcatalog.schemas import ALL_TABLES, CATALOG_SCHEMAS, CHILD_TABLES, REGISTRY, conform
+from modelcatalog.schemas import ALL_TABLES, CATALOG_SCHEMAS, CHILD_TABLES, REGISTRY, with_catalog_schema
 from modelcatalog.session import stage
 from modelcatalog.sources.tables import ScanInputs
 
 COMMITS = "_commits"
-COMMIT_SCHEMA = "version long, run_id long, success long, errors long, total long, location string"
+COMMIT_SCHEMA = "version long, run_id long, success long, errors long, total long, location string, last_file_id long"
 TRANSITIONS = "_transitions"
 WRITE_PARALLELISM = 6
 
@@ -71,6 +71,10 @@ class CatalogStore:
         row = self.commits().orderBy(F.col("version").desc()).first()
         return (int(row["version"]), int(row["run_id"])) if row else None
 
+    def last_file_id(self) -> int:
+        """The largest FileId ever given out, also to files removed since."""
+        return int(self.commits().agg(F.max("last_file_id")).first()[0] or 0)
+
     def location(self, version: int) -> str:
         """Folder of a committed version."""
         row = self.commits().where(F.col("version") == version).first()
@@ -92,6 +96,11 @@ class CatalogStore:
         base = row["location"]
         return {t: self.spark.read.schema(CATALOG_SCHEMAS[t]).parquet(f"{base}/{t}") for t in ALL_TABLES}
 
+    def create_views(self) -> None:
+        """Make the newest version's tables available to SQL under their names."""
+        for name, table in self.read().items():
+            table.createOrReplaceTempView(name)
+
     def summaries(self) -> DataFrame:
         """Per-run summaries (success, errors, total) of all committed runs,
         as recorded in their commit rows."""
@@ -108,16 +117,17 @@ class CatalogStore:
         return out
 
     def write(self, catalog: dict[str, DataFrame], run_id: int, summary: DataFrame | None = None,
-              stop_hook=None, extra: dict[str, DataFrame] | None = None) -> int:
+              stop_hook=None, extra: dict[str, DataFrame] | None = None, last_file_id: int = 0) -> int:
         """Write a new version into a fresh folder (child tables first,
         registry last, then any ``extra`` tables), then commit it with the
-        run's summary (one row: success, errors, total)."""
+        run's summary (one row: success, errors, total) and the largest FileId
+        given out so far, at least ``last_file_id``."""
         last = self.last_commit()
         version = (last[0] + 1) if last else 1
         base = self._path(f"v{version:06d}-{uuid.uuid4().hex[:12]}")
 
         def write_table(t: str) -> str:
-            conform(catalog[t], t).write.mode("errorifexists").parquet(f"{base}/{t}")
+            with_catalog_schema(catalog[t], t).write.mode("errorifexists").parquet(f"{base}/{t}")
             return t
 
         # The child tables are independent Spark jobs; submitting them
@@ -133,7 +143,9 @@ class CatalogStore:
             df.write.mode("errorifexists").parquet(f"{base}/{name}")
         tally = summary.first() if summary is not None else None
         counts = (int(tally["success"]), int(tally["errors"]), int(tally["total"])) if tally else (None, None, None)
-        self.spark.createDataFrame([(version, run_id, *counts, base)], COMMIT_SCHEMA) \
+        registered = self.spark.read.parquet(f"{base}/{REGISTRY}")
+        top = max(last_file_id, self.last_file_id(), largest_file_id(registered))
+        self.spark.createDataFrame([(version, run_id, *counts, base, top)], COMMIT_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self._path(COMMITS))
         return version
 
@@ -145,16 +157,17 @@ def run_ids(inputs: ScanInputs) -> list[int]:
 
 
 def apply_run(catalog: dict[str, DataFrame], judged: Replay, run_id: int,
-              stop_hook=None) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+              stop_hook=None, last_file_id: int = 0) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """The catalog after applying run ``run_id`` to ``catalog``, the run's
     summary (success, errors, total) and its file attempts.
 
     ``judged`` holds the decoded and validated attempts of this run (and
     possibly of other runs, which are ignored): decoding and validating a
     file does not depend on the catalog, only registering and replacing do.
+    New files get ids above ``last_file_id``.
     """
     tried = judged.attempts.where(F.col("run_id") == F.lit(run_id))
-    pending = stage(register_files(catalog[REGISTRY], tried), "registry-pending")
+    pending = stage(register_files(catalog[REGISTRY], tried, last_file_id), "registry-pending")
     if stop_hook:
         stop_hook(("registered", run_id, None))
     outcomes = tried.select(F.col("file_path").alias("FilePath"), "Status", "ErrorMessage", "finished_at")
@@ -201,9 +214,11 @@ def ingest_runs(inputs: ScanInputs, store: CatalogStore, upto: int | None = None
     if not pending_runs:
         return store
     judged = judged or Replay(inputs.runs_between(done, upto))
+    if missing := set(pending_runs) - set(run_ids(judged.inputs)):
+        raise ValueError(f"the judged attempts lack runs {sorted(missing)}")
     for run_id in pending_runs:
         before = store.read()
-        catalog, summary, tried = apply_run(before, judged, run_id, stop_hook)
+        catalog, summary, tried = apply_run(before, judged, run_id, stop_hook, store.last_file_id())
         extra = {TRANSITIONS: run_transitions(before[REGISTRY], tried)} if keep_transitions else None
         store.write(catalog, run_id, summary, stop_hook, extra)
     return store

@@ -29,9 +29,9 @@ from modelcatalog.plans.replay import Replay
 from modelcatalog.schemas import REGISTRY
 from modelcatalog.session import scratch_path
 from modelcatalog.sources import discovery as D
-from modelcatalog.sources.tables import ScanInputs, read_inputs
+from modelcatalog.sources.tables import ScanInputs, inputs_version, read_inputs
 
-_REPLAYS: dict[tuple[str, str, int | None], Replay] = {}
+_REPLAYS: dict[tuple[str, str, int | None], tuple[tuple, Replay]] = {}
 
 
 def inputs(spark: SparkSession, folder: str) -> ScanInputs:
@@ -39,12 +39,18 @@ def inputs(spark: SparkSession, folder: str) -> ScanInputs:
 
 
 def replay(spark: SparkSession, folder: str, through_run: int | None = None) -> Replay:
-    """The shared replay of ``folder`` (optionally of runs up to ``through_run``)."""
+    """The shared replay of ``folder`` (optionally of runs up to ``through_run``),
+    made anew once the folder's tables have changed."""
     key = (spark.sparkContext.applicationId, folder, through_run)
-    if key not in _REPLAYS:
+    version = inputs_version(spark, folder)
+    if key not in _REPLAYS or _REPLAYS[key][0] != version:
         inp = inputs(spark, folder)
-        _REPLAYS[key] = Replay(inp if through_run is None else inp.through_run(through_run))
-    return _REPLAYS[key]
+        _REPLAYS[key] = version, Replay(inp if through_run is None else inp.through_run(through_run))
+    return _REPLAYS[key][1]
+
+
+def last_run(spark: SparkSession, folder: str) -> int:
+    return max(I.run_ids(inputs(spark, folder)), default=0)
 
 
 def _catalog(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -231,7 +237,8 @@ def catalog_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- publishing -------------------------------------------------------------------
 def publish_catalog_parquet(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
-    return U.publish_parquet(_catalog(spark, folder), out_root or scratch_path(spark, "published"))
+    return U.publish_parquet(_catalog(spark, folder), out_root or scratch_path(spark, "published"),
+                             last_run(spark, folder))
 
 
 def export_catalog_jdbc(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
@@ -241,7 +248,7 @@ def export_catalog_jdbc(spark: SparkSession, folder: str, url: str | None = None
 def delete_requested_files(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     i = inputs(spark, folder)
     return U.delete_requested(_catalog(spark, folder), i.removal_requests,
-                              out_root or scratch_path(spark, "after-removals"))
+                              out_root or scratch_path(spark, "after-removals"), last_run(spark, folder))
 
 
 # ---- reports -------------------------------------------------------------------------

@@ -8,7 +8,8 @@ counts twice.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession, DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S = T.StringType()
@@ -110,23 +111,15 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def with_catalog_schema(df: DataFrame, table: str) -> DataFrame:
-    """Cast ``df`` to the table's schema and assert its NOT NULL columns.
+    """The table's columns with its NOT NULL ones declared so, as files keep it.
 
-    ``DataFrame.to`` keeps the declared nullability and fails the job if a
-    NOT NULL column holds a NULL, which validation is meant to rule out.
+    The job fails if such a column holds a NULL, which validation rules out.
     """
-    return conform(df, table).to(CATALOG_SCHEMAS[table])
-
-
-def empty_catalog_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.createDataFrame([], CATALOG_SCHEMAS[table])
-
-
-def define_catalog_tables(spark: SparkSession) -> dict[str, DataFrame]:
-    """Empty DataFrames of all eleven tables, registered as temporary views."""
-    tables = {}
-    for name in ALL_TABLES:
-        df = empty_catalog_table(spark, name)
-        df.createOrReplaceTempView(name)
-        tables[name] = df
-    return tables
+    def required(f: T.StructField) -> Column:
+        # Never used, but a column with an alternative that can't be NULL can't be NULL either.
+        other = F.lit(0).cast("timestamp").cast(f.dataType) if f.dataType == TS else F.lit(0).cast(f.dataType)
+        missing = F.raise_error(F.lit(f"{table}.{f.name} is NULL")).cast(f.dataType)
+        return F.coalesce(F.col(f.name), missing, other).alias(f.name)
+
+    return conform(df, table).select([F.col(f.name) if f.nullable else required(f)
+                                      for f in CATALOG_SCHEMAS[table].fields])

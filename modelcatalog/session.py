@@ -1,6 +1,6 @@
 """Spark session defaults and lineage cutting.
 
-Jobs of this library never use a machine-local scratch folder: intermediate
+Jobs on a cluster never use a machine-local scratch folder: intermediate
 results that must be fixed (so that a recomputation after a lost executor
 cannot change them) are written below the folder the cluster names in
 ``spark.checkpoint.dir``.
@@ -8,6 +8,7 @@ cannot change them) are written below the folder the cluster names in
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -44,7 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     directory = sc.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-        if not directory and sc.master.startswith("local"):
+        if not directory and re.fullmatch(r"local(\[.*\])?", sc.master):
             # A single-machine session has no shared storage to name; a
             # private folder on this machine serves every task.
             directory = tempfile.mkdtemp(prefix="modelcatalog-")

@@ -61,6 +61,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def inputs_version(spark: SparkSession, folder: str) -> tuple:
+    """Changes whenever a file of the input tables is added, removed or rewritten.
+
+    Only names, sizes and times are read, never the files.
+    """
+    paths = [f"{folder.rstrip('/')}/{n}.parquet" for n in TABLE_NAMES[:4]]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(
+        F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first())
+
+
 def read_inputs(spark: SparkSession, folder: str) -> ScanInputs:
     """Lazily open the input tables of ``folder``; nothing is read until used."""
     t = {n: read_table(spark, folder, n) for n in TABLE_NAMES[:4]}

@@ -20,9 +20,11 @@ from modelcatalog.sources.tables import ScanInputs, read_table
 
 
 def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Rows of table ``name`` of ``folder`` as a file stream."""
+    """Rows of table ``name`` of ``folder`` as a file stream; the table is a
+    Parquet file or a folder that gains files."""
     schema = read_table(spark, folder, name).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    # Streams open a plain path as a folder; a pattern matches a file as well.
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_decode_outcomes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -79,15 +81,16 @@ def _listing_fingerprints(s: DataFrame) -> DataFrame:
                     F.col("content").isNotNull().alias("readable"))
 
 
-def stream_ingest(spark: SparkSession, folder: str, root: str) -> I.CatalogStore:
+def stream_ingest(spark: SparkSession, folder: str, root: str, ended: bool = True) -> I.CatalogStore:
     """Ingest scan runs as their rows stream in.
 
     Decoder answers and records land first (exactly once). Listing rows
     drive the runs: a run is applied, in run order, once rows of a run two
     later have arrived (its late decoder answers are then in) or the input
-    has ended. Each applied run is committed in the store, which is the
-    checkpointed progress; repeated rows change nothing, since every batch
-    operator removes copies.
+    has ``ended``. With ``ended=False`` the newest runs stay open for answers
+    that arrive before the next call. Each applied run is committed in the
+    store, which is the checkpointed progress; repeated rows change nothing,
+    since every batch operator removes copies.
     """
     store = I.CatalogStore(spark, f"{root}/catalog")
     answers = _land(spark, folder, "decoded_models", root)
@@ -113,7 +116,7 @@ def stream_ingest(spark: SparkSession, folder: str, root: str) -> I.CatalogStore
     q = (listings.writeStream.foreachBatch(on_batch)
          .option("checkpointLocation", f"{root}/checkpoints/file_listings").trigger(availableNow=True).start())
     q.awaitTermination()
-    if I.path_exists(spark, listings_path):
+    if ended and I.path_exists(spark, listings_path):
         I.ingest_runs(landed(), store, keep_transitions=True)
     return store
 

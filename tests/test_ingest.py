@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelcatalog.plans import ingest as I
-from modelcatalog.plans import jobs
+from modelcatalog.plans import jobs, publish
 from modelcatalog.plans.replay import Replay
 from modelcatalog.schemas import ALL_TABLES, CHILD_TABLES, REGISTRY
 from modelcatalog.session import scratch_path
-from modelcatalog.sources.tables import read_inputs
+from modelcatalog.sources.tables import TABLE_NAMES, read_inputs, read_table
 from modelcatalog.streaming import jobs as stream_jobs
 
 
@@ -109,3 +109,49 @@ def test_ingest_jobs_with_shared_replay(spark, folder):
     assert bag(jobs.resume_after_stop(spark, folder)) == want
     first = Replay(read_inputs(spark, folder).through_run(1)).registry
     assert bag(jobs.ingest_first_load(spark, folder)) == bag(first)
+
+
+def add_runs(spark, source, folder, runs, late=None):
+    """Append scan runs to tables kept as folders; decoder answers of run ``late`` are held back for a third of the files."""
+    held = F.pmod(F.xxhash64("file_path"), F.lit(3)) == 0
+    for name in TABLE_NAMES[:4]:
+        rows = read_table(spark, source, name)
+        part = rows.where(F.col("run_id").isin(runs))
+        if name == "decoded_models" and late in runs:
+            part = part.where((F.col("run_id") != late) | ~held)
+        elif name == "decoded_models" and late is not None:
+            part = part.unionByName(rows.where((F.col("run_id") == late) & held))
+        part.write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def test_runs_added_later_are_ingested(spark, data_root, tmp_path):
+    source, root = str(data_root / "sf0.001"), scratch_path(spark, "growing")
+    add_runs(spark, source, tmp_path, [1, 2])
+    jobs.ingest_all_runs(spark, str(tmp_path), root)
+    add_runs(spark, source, tmp_path, [3])
+    want = Replay(read_inputs(spark, source).through_run(3)).registry
+    assert bag(jobs.ingest_all_runs(spark, str(tmp_path), root)) == bag(want)
+
+
+def test_streams_of_growing_tables(spark, data_root, tmp_path):
+    source, root = str(data_root / "sf0.001"), scratch_path(spark, "growing-stream")
+    add_runs(spark, source, tmp_path, [1, 2, 3], late=3)
+    store = stream_jobs.stream_ingest(spark, str(tmp_path), root, ended=False)
+    assert store.last_commit()[1] == 1
+    add_runs(spark, source, tmp_path, [4], late=3)
+    stream_jobs.stream_ingest(spark, str(tmp_path), root)
+    want = Replay(read_inputs(spark, source).through_run(4)).registry
+    assert bag(store.read()[REGISTRY]) == bag(want)
+
+
+def test_removed_ids_stay_used_up(spark, data_root):
+    inputs, root = read_inputs(spark, str(data_root / "sf0.001")), scratch_path(spark, "removals")
+    before = Replay(inputs.through_run(1))
+    newest = before.registry.orderBy(F.desc("FileId")).first()
+    request = spark.createDataFrame([(newest.FilePath,)], "file_path string")
+    publish.delete_requested(before.catalog(), request, root, run_id=1)
+    store = I.ingest_runs(inputs, I.CatalogStore(spark, root), upto=2)
+    assert [r.run_id for r in store.commits().orderBy("version").collect()] == [1, 2]
+    old = {r.FilePath for r in before.registry.collect()} - {newest.FilePath}
+    fresh = [r.FileId for r in store.read()[REGISTRY].collect() if r.FilePath not in old]
+    assert all(i > newest.FileId for i in fresh)

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 import regex
 
+from modelcatalog.operators import expressions, reports
 from modelcatalog.plans import jobs
 
 FOLDERS = ["sf0.01", "odd"]
@@ -372,3 +373,16 @@ def test_data_source_inventory(spark, folder, cat):
             files[key].add(r["FileId"])
     want = Counter((*k, n, len(files[k])) for k, n in rows.items())
     assert bag(jobs.data_source_inventory(spark, folder)) == want
+
+
+def test_sources_are_not_value_functions(spark):
+    # Made-up load query: one connector among functions that take literals.
+    m = 'Table.Sort(Sql.Database("db1", "sales"), Text.Split("a,b", ",")), DateTime.FromText("2020-01-01")'
+    got = expressions.data_source_inventory(spark.createDataFrame([(1, m)], "FileId int, Expression string")).collect()
+    assert [tuple(r) for r in got] == [("Sql.Database", "db1", "sales", 1, 1)]
+
+
+def test_top_with_ties_counts_larger_rows(spark):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate([9, 9, 7, 7, 7, 5, None])], "id int, v long")
+    got = {(r.id, r.place) for r in reports.top_with_ties(df, "v", 3, "place").collect()}
+    assert got == {(0, 1), (1, 1), (2, 3), (3, 3), (4, 3)}
