@@ -21,6 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FIELDS_TYPE = "map<string,variant>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
@@ -29,10 +30,17 @@ _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 def parse_fields(record: Column) -> Column:
     """JSON object text to ``map<string,variant>``, keys in text order.
 
-    NULL when the text is not a valid JSON object (arrays, scalars and
-    truncated text included).
+    NULL when the text is not one valid JSON object (arrays, scalars,
+    truncated text and objects followed by more text included).
     """
-    return F.from_json(record, FIELDS_TYPE, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # The parser stops at the object's end. Nothing can follow where the only
+    # closing brace ends the text; elsewhere the text must also be the one
+    # element of a list and the one value of an object.
+    flat = record.rlike(r"^[^}]*\}[ \t\r\n]*\z")
+    listed = F.from_json(F.concat(F.lit("["), record, F.lit("]")), f"array<{FIELDS_TYPE}>", STRICT)
+    held = F.from_json(F.concat(F.lit('{"r":'), record, F.lit("}")), f"map<string,{FIELDS_TYPE}>", STRICT)
+    alone = (F.size(listed) == 1) & (~record.rlike(r"\}\s*\]") | held.isNotNull())
+    return F.when(flat | alone, F.from_json(record, FIELDS_TYPE, STRICT))
 
 
 def kind(v: Column) -> Column:

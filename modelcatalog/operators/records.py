@@ -44,7 +44,7 @@ def quarantined_records(extract_records: DataFrame) -> DataFrame:
     counts as an error."""
     p = parse_records(extract_records).where(F.col("fields").isNull())
     reason = (F.when(F.col("record").isNull(), F.lit("missing record"))
-              .when(F.try_parse_json("record").isNull(), F.lit("invalid JSON"))
+              .when(F.try_parse_json("record").isNull() | F.col("record").rlike(r"^\s*\{"), F.lit("invalid JSON"))
               .otherwise(F.lit("not a JSON object")))
     return p.select(*RECORD_KEYS, "record", reason.alias("reason"))
 

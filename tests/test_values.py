@@ -60,6 +60,15 @@ def test_alias_priority_case_and_present_null(spark):
     assert got == [(True, None), (True, "y"), (True, "only"), (False, None)]
 
 
+def test_text_after_an_object_makes_it_invalid(spark):
+    # Made-up records: whole objects, then objects that more text follows.
+    whole = ['{"a": 1}', ' {"a": "}"} \n', '{"a": [{"b": 1}]}', "{}"]
+    more = [" x", "]", "}", "] }", "} ]", ",", ', {"b": 2}', ' {"b": 2}', "/**/"]
+    rows = [(t, True) for t in whole] + [(t + m, False) for t in whole for m in more]
+    df = spark.createDataFrame(rows, "record string, valid boolean")
+    assert not df.where(V.parse_fields(F.col("record")).isNotNull() != F.col("valid")).collect()
+
+
 def test_resolve_alias_reports_source_keys(spark):
     rows = [(1, "/r/a.pbix", "schema", 0, '{"tablename": "x", "TABLENAME": "y", "Column": "c"}'),
             (1, "/r/a.pbix", "schema", 1, '{"tablename": "x2", "TABLENAME": "y2", "Column": "c2"}')]
@@ -71,13 +80,14 @@ def test_resolve_alias_reports_source_keys(spark):
 
 
 def test_quarantine_keeps_reason(spark):
-    # Made-up corrupt records: truncated text, an array and a scalar.
+    # Made-up corrupt records: truncated text, an array and an object followed by text.
     rows = [(1, "/r/a.pbix", "schema", 0, '{"TableName": "T"'),
             (1, "/r/a.pbix", "schema", 1, "[1, 2]"),
             (1, "/r/a.pbix", "schema", 2, '{"TableName": "ok"}'),
-            (1, "/r/a.pbix", "schema", 2, '{"TableName": "ok"}')]
+            (1, "/r/a.pbix", "schema", 2, '{"TableName": "ok"}'),
+            (1, "/r/a.pbix", "schema", 3, '{"TableName": "T"} x')]
     got = {r["row_ord"]: r["reason"] for r in quarantined_records(spark.createDataFrame(rows, RECORD_SCHEMA)).collect()}
-    assert got == {0: "invalid JSON", 1: "not a JSON object"}
+    assert got == {0: "invalid JSON", 1: "not a JSON object", 3: "invalid JSON"}
 
 
 @pytest.mark.parametrize("path", ["/r/a.pbix", "/r/Zákazníci 📊.pbix", "/r/é.pbix", "/r/é.pbix"])
