@@ -9,15 +9,17 @@ Rates are then rounded to whole copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelcatalog.llm.common import word_count
 from modelcatalog.operators.numbering import dense_index
 from modelcatalog.session import fix, stage
 
-#: Documents are dealt over this many hash slots, the unit in which extra copies are given.
-SLOTS = 1024
+#: Hash slots for each doubling of the hash; extra copies are given slot by slot.
+SLOTS = 128
 
 
 def source_targets(sizes: DataFrame, weights: list[float], most: float) -> DataFrame:
@@ -68,44 +70,51 @@ def tilted_rates(targets: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     return state.withColumn("rate", F.coalesce(F.exp("_multiplier"), F.lit(0.0))).drop("_multiplier")
 
 
+def row_name() -> Column:
+    """A 64-bit name for a document, also for one without id."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("doc_id").isNull(), "source", "text")
+
+
+def draw(number: Column, row: Column) -> Column:
+    """The slot of a row in a draw. Half of all rows share the last ``SLOTS`` slots, a quarter those before, and so on."""
+    return F.floor(F.log2(F.shiftrightunsigned(F.xxhash64(number, row), 1) + F.lit(1.0)) * SLOTS).cast("int")
+
+
 def extra_copies(sizes: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``copies``: the document's rate rounded down or up.
 
-    Each source needs some words beyond the whole part of its rate. Hash slots
-    give one more copy of their documents until the next slot would exceed
-    that need; the rest is made up from single documents, one of each
-    power-of-two size class, largest first.
+    Each source needs some words beyond the whole part of its rate. A draw
+    puts the documents that still fit in random order and gives one more copy
+    slot by slot until the next slot would exceed the need. Draws are repeated
+    until no document without an extra copy fits. As early slots hold few
+    documents, a draw can meet large and small needs alike.
     """
-    slot = F.pmod(F.xxhash64(F.lit("mix"), F.col("doc_id")), F.lit(SLOTS)).cast("int")
     known = F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name"))
-    docs = sizes.withColumn("_slot", slot).withColumn("_source", known)
+    repeated = sizes.groupBy("_row").agg(F.count("*").alias("_n"), F.sum("size").alias("_sum")).where("_n > 1")
+    docs = stage(sizes.join(repeated, "_row", "left").select(
+        *sizes.columns, known.alias("_source"), F.coalesce("_sum", "size").alias("_words")), "drawn")
     whole = F.floor(F.col("rate") + 1e-9)
-    rates = rates.withColumn("_source", known).select(
-        "_source", "source_size", "target", "rate", whole.alias("_whole"),
-        (F.col("target") - whole * F.col("source_size")).alias("_need"))
+    state = stage(rates.select(
+        known.alias("_source"), "source_size", "target", whole.alias("_whole"),
+        (F.col("target") - whole * F.col("source_size")).alias("_need"),
+        F.expr("cast(array() as array<struct<number: int, need: double, last: int>>)").alias("_draws")), "needs")
+    given = F.exists("_draws", lambda d: (F.col("_words") <= d["need"]) & (draw(d["number"], F.col("_row")) <= d["last"]))
     upto = Window.partitionBy("_source").orderBy("_slot")
-    filled = docs.groupBy("_source", "_slot").agg(F.sum("size").alias("_words")) \
-        .withColumn("_words", F.sum("_words").over(upto)).join(rates.select("_source", "_need"), "_source") \
-        .groupBy("_source").agg(
-            F.coalesce(F.max(F.when(F.col("_words") <= F.col("_need"), F.col("_slot"))), F.lit(-1)).alias("_last"),
-            F.coalesce(F.max(F.when(F.col("_words") <= F.col("_need"), F.col("_words"))), F.lit(0)).alias("_given"))
-    rates = fix(rates.join(filled, "_source", "left"))
-    joined = docs.join(rates, "_source")
-    single = joined.where((F.col("_slot") > F.col("_last")) & (F.col("size") > 0)
-                          & (F.col("size") <= F.col("_need") - F.col("_given"))) \
-        .groupBy("_source", F.floor(F.log2("size")).alias("_class"), (F.col("_need") - F.col("_given")).alias("_rest")) \
-        .agg(F.min(F.struct("_slot", "doc_id", "size")).alias("_doc"))
-    # At most one document for each of some forty classes meets here.
-    chosen = single.groupBy("_source", "_rest").agg(F.sort_array(F.collect_list(F.struct(
-        F.col("_doc.size").alias("size"), F.col("_doc.doc_id").alias("doc_id"))), asc=False).alias("_docs")) \
-        .select("_source", F.expr("""
-            aggregate(_docs, struct(_rest as rest, cast(array() as array<bigint>) as taken), (a, d) ->
-                if(d.size <= a.rest, struct(a.rest - d.size as rest, concat(a.taken, array(d.doc_id)) as taken), a)
-            ).taken""").alias("_taken")) \
-        .select("_source", F.explode("_taken").alias("doc_id"), F.lit(1).alias("_single"))
-    return joined.join(chosen, ["_source", "doc_id"], "left").withColumn(
-        "copies", (F.col("_whole") + ((F.col("_slot") <= F.col("_last")) | F.col("_single").isNotNull()).cast("int"))
-        .cast("int"))
+    for number in count():
+        fits = docs.where("_words > 0").join(state, "_source").where((F.col("_words") <= F.col("_need")) & ~given)
+        filled = fits.groupBy("_source", "_need", draw(F.lit(number), F.col("_row")).alias("_slot")) \
+            .agg(F.sum("size").alias("_sum")).withColumn("_sum", F.sum("_sum").over(upto)) \
+            .withColumn("_within", F.col("_sum") <= F.col("_need")).groupBy("_source").agg(
+                F.coalesce(F.max(F.when(F.col("_within"), F.col("_slot"))), F.lit(-1)).alias("last"),
+                F.coalesce(F.max(F.when(F.col("_within"), F.col("_sum"))), F.lit(0)).alias("_given"))
+        filled = stage(filled, "draw")
+        if filled.isEmpty():
+            break
+        latest = F.struct(F.lit(number).alias("number"), F.col("_need").alias("need"), "last")
+        state = stage(state.join(filled, "_source", "left").select(
+            "_source", "source_size", "target", "_whole", (F.col("_need") - F.coalesce("_given", F.lit(0))).alias("_need"),
+            F.when(F.col("last").isNull(), F.col("_draws")).otherwise(F.array_append("_draws", latest)).alias("_draws")), "needs")
+    return docs.join(state, "_source").withColumn("copies", (F.col("_whole") + given.cast("int")).cast("int"))
 
 
 def mix(docs: DataFrame, weights: list[float] = (5, 2, 1), most: float = 3) -> DataFrame:
@@ -113,12 +122,13 @@ def mix(docs: DataFrame, weights: list[float] = (5, 2, 1), most: float = 3) -> D
 
     Needs ``doc_id``, ``source`` and ``text``; other columns are ignored. A
     null text has no words and is taken as often as its source's other texts.
-    Rows that share an id share their extra copy. An empty table gives an
-    empty result.
+    Rows that share id, source and text share their extra copy. An empty table
+    gives an empty result.
 
     Returns doc_id, size, source_size, target, taken, copies.
     """
-    sizes = stage(docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size")), "sizes")
+    sizes = stage(docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size"),
+                              row_name().alias("_row")), "sizes")
     rates = tilted_rates(source_targets(sizes, list(weights), most))
     return extra_copies(sizes, rates).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")

@@ -72,6 +72,19 @@ def test_mix_meets_targets(docs, texts):
     assert mix(docs.limit(0)).count() == 0
 
 
+def test_mix_fills_up_around_long_documents(spark):
+    """Every source has one very long document; what it leaves open goes to shorter ones."""
+    rows = [(1000 * s + i, f"s{s}", "w " * (9000 if i == 0 else 20 + i % 60)) for s in range(9) for i in range(400)]
+    by_source = defaultdict(list)
+    for r in mix(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect():
+        by_source[r.doc_id // 1000].append(r)
+    for own in by_source.values():
+        short = own[0].target - sum(r.taken for r in own)
+        least = int(own[0].target / own[0].source_size + 1e-9)
+        assert short > -1e-3 and {r.copies for r in own} <= {least, least + 1}
+        assert all(r["size"] > short for r in own if r.copies == least)
+
+
 def test_fingerprints(docs, texts):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_edits(docs).collect()}
     order = sorted(texts, reverse=True)
