@@ -72,7 +72,7 @@ def tilted_rates(targets: DataFrame, tolerance: float = 1e-9) -> DataFrame:
 
 def row_name() -> Column:
     """A 64-bit name for a document, also for one without id."""
-    return F.xxhash64(F.col("doc_id").cast("long"), F.col("doc_id").isNull(), "source", "text")
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("doc_id").isNull(), "source", F.col("source").isNull(), "text")
 
 
 def draw(number: Column, row: Column) -> Column:
@@ -117,6 +117,13 @@ def extra_copies(sizes: DataFrame, rates: DataFrame) -> DataFrame:
     return docs.join(state, "_source").withColumn("copies", (F.col("_whole") + given.cast("int")).cast("int"))
 
 
+def document_copies(docs: DataFrame, weights: list[float], most: float) -> DataFrame:
+    """A row per document with its name ``_row``, size and copies, and its source's size and target."""
+    sizes = stage(docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size"),
+                              row_name().alias("_row")), "sizes")
+    return extra_copies(sizes, tilted_rates(source_targets(sizes, list(weights), most)))
+
+
 def mix(docs: DataFrame, weights: list[float] = (5, 2, 1), most: float = 3) -> DataFrame:
     """How often to take each document so that sources meet their target words.
 
@@ -127,15 +134,15 @@ def mix(docs: DataFrame, weights: list[float] = (5, 2, 1), most: float = 3) -> D
 
     Returns doc_id, size, source_size, target, taken, copies.
     """
-    sizes = stage(docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size"),
-                              row_name().alias("_row")), "sizes")
-    rates = tilted_rates(source_targets(sizes, list(weights), most))
-    return extra_copies(sizes, rates).select(
+    return document_copies(docs, weights, most).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
 def repeat_to_mix(docs: DataFrame, weights: list[float] = (5, 2, 1), most: float = 3) -> DataFrame:
-    """The documents, each as often as the mix takes it (some not at all), with all their columns."""
-    copies = mix(docs, weights, most).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(copies, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies"))) \
-        .select(*docs.columns)
+    """The documents, each as often as the mix takes it (some not at all), with all their columns.
+
+    Documents without id are mixed like all others.
+    """
+    copies = document_copies(docs, weights, most).where("copies > 0").groupBy("_row").agg(F.max("copies").alias("_copies"))
+    return docs.withColumn("_row", row_name()).join(copies, "_row") \
+        .select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

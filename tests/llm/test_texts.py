@@ -85,6 +85,18 @@ def test_mix_fills_up_around_long_documents(spark):
         assert all(r["size"] > short for r in own if r.copies == least)
 
 
+def test_repeated_documents_need_no_id(spark):
+    """Rows without id, or with an id that another source has too, are taken as often as the mix says."""
+    rows = [(None if i % 3 else i // 6, f"s{i % 2}", f"{i} " * (5 + i % 7)) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    said, taken = Counter(), Counter()
+    for r in mix(docs).collect():
+        said[r.doc_id, r["size"]] += r.copies
+    for r in repeat_to_mix(docs).collect():
+        taken[r.doc_id, len(r.text.split())] += 1
+    assert taken == +said and any(doc is None for doc, _ in taken)
+
+
 def test_fingerprints(docs, texts):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_edits(docs).collect()}
     order = sorted(texts, reverse=True)
