@@ -1,10 +1,7 @@
 """Remove long strings that occur more than once in a corpus, byte by byte.
 
-Suffixes that share a long beginning are found as in distributed prefix
-doubling: positions are named by what follows them, Spark sorts the names, and
-only positions whose name recurs are named anew at a greater length, until the
-threshold is passed. Naming every byte position would sort many times the
-corpus, so a round looks at one position for each run of possible starts:
+Comparing the strings at every byte position would sort many times the corpus,
+so positions are first grouped into runs of possible starts:
 
 1. Every string of ``length`` bytes starts in a run that shares its smallest
    32-byte string (its anchor). Runs whose anchor is unique are done.
