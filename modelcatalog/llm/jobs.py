@@ -16,7 +16,9 @@ from modelcatalog.llm.fingerprints import fingerprint_edits
 from modelcatalog.llm.jaccard import join_similar
 from modelcatalog.llm.mixing import mix
 from modelcatalog.llm.packing import pack
+from modelcatalog.llm.pages import main_text
 from modelcatalog.llm.quality import rank_quality
+from modelcatalog.llm.resampling import resample
 from modelcatalog.llm.secrets import secret_spans
 from modelcatalog.llm.substrings import remove_repeated
 from modelcatalog.llm.toxicity import score_toxicity
@@ -78,3 +80,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur elsewhere."""
     return remove_repeated(read_table(spark, folder, "documents")).drop("kept")
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, preferring those whose words the benchmark uses."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), longest=1)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return main_text(read_table(spark, folder, "pages"))
