@@ -6,9 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelcatalog.session import stage as write_stage
+
 #: Characters that separate words: space and the ASCII controls tab to carriage return.
 WORD_GAP = r"\x20\x09-\x0D"
 
@@ -27,11 +30,44 @@ def word_count(text: Column) -> Column:
     return F.when(text.rlike(f"[^{WORD_GAP}]"), F.length(marks)).otherwise(0).cast("long")
 
 
-def map_batches(df: DataFrame, step: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
+#: What this worker keeps from task to task: at most one thing, by name.
+_kept: dict[str, object] = {}
+
+
+def kept(name: str, make: Callable[[], object]) -> object:
+    """The thing of that name that an earlier task in this worker made, or a new one."""
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
+
+
+def _free(name: str) -> None:
+    """Let go of what another operator's tasks left in this worker."""
+    if name not in _kept:
+        _kept.clear()
+
+
+#: Bytes that go to a Python worker at once while an intermediate result is written.
+BATCH_BYTES = "8m"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """:func:`modelcatalog.session.stage` with small Arrow batches, as texts and sets can be long."""
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = conf.get(key)
+    conf.set(key, BATCH_BYTES)
+    try:
+        return write_stage(df, name)
+    finally:
+        conf.set(key, before)
+
+
+def map_batches(df: DataFrame, step: Callable[[Iterator[dict]], Iterator[dict]], schema: str, keeps: str = "") -> DataFrame:
     """``mapInArrow`` over dicts of columns: Arrow arrays in, array-likes out.
 
     ``step`` sees one partition's batches in order and may keep bounded state
-    between them.
+    between them. ``keeps`` names what it takes from :func:`kept`.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
@@ -39,6 +75,7 @@ def map_batches(df: DataFrame, step: Callable[[Iterator[dict]], Iterator[dict]],
     arrow = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches):
+        _free(keeps)
         parts = (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS))
         rows = ({n: b.column(i) for i, n in enumerate(b.schema.names)} for b in parts)
         for out in step(rows):
@@ -52,8 +89,10 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
-#: Bytes hashed at once; longer texts are cut at word gaps.
-CHUNK = 1 << 20
+#: Bytes hashed at once, few enough for a processor's cache; longer texts are cut at word gaps.
+CHUNK = 1 << 17
+#: Longer words, in bytes, are hashed one by one: two of them can be made to collide otherwise.
+LONG_WORD = 64
 _GAP = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -79,7 +118,10 @@ def _hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     edge = np.flatnonzero(np.diff(np.concatenate([[True], _GAP[raw]])))
     start, end = edge[::2], edge[1::2]
     hashes = (total[end] - total[start]) * down[start]
-    return start, hashes ^ (hashes >> np.uint64(31))
+    hashes ^= hashes >> np.uint64(31)
+    for i in np.flatnonzero(end - start > LONG_WORD):
+        hashes[i] = xxhash.xxh3_64_intdigest(data[start[i]:end[i]].lower())
+    return start, hashes
 
 
 def word_hashes(texts: list[bytes]) -> list[np.ndarray]:

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelcatalog.llm.common import stage
 from modelcatalog.operators.components import components
-from modelcatalog.session import stage
 
 BLOCK = 8192
 STRIP = 256

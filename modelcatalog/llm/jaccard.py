@@ -20,9 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelcatalog.llm.common import likely, map_batches, shingle_hashes, shuffle_partitions, utf8
+from modelcatalog.llm.common import likely, map_batches, shingle_hashes, shuffle_partitions, stage, utf8
 from modelcatalog.operators.components import components
-from modelcatalog.session import stage
 
 #: Shingles whose place in the order follows their frequency; all others come first, by hash.
 RANKED = 1 << 16

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelcatalog.llm.common import stage
 from modelcatalog.operators.numbering import dense_index
-from modelcatalog.session import stage
 
 #: Nodes that become one.
 WIDTH = 16

@@ -29,71 +29,81 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelcatalog.llm.common import map_batches
-from modelcatalog.session import stage
+from modelcatalog.llm.common import kept, map_batches, stage
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, _task int, _rank long"
 #: Distinct words whose ids a worker remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 700_000
+#: What may follow letters without changing how they are cut into tokens.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordEncoder:
     """Token ids of texts for a tokenizer that never joins text across white space.
 
     Most words recur, so ids are kept by word: little-endian unsigned 32-bit.
+    New words are tokenised together, as one text costs far less than as many
+    texts as there are words; each word's last token is marked as a word's end.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        size = self.tokenizer.get_vocab_size()
+        self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self.known: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
         known = self.known
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+            known[""] = b""
         new = [w for w in words if w not in known]
-        # Letters are the same in lower case, and never one token with a following comma or full stop.
-        stems = {w: (core.lower() if core.isascii() else core, w[len(core):]) for w in new
-                 if (core := w[:-1] if w[-1] in ".," else w).isalpha()}
-        cores = {stems[w][0] if w in stems else w for w in new}
-        fresh = [c for c in cores | {".", ","} if c not in known]
-        for word, e in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
+        # Letters are the same in lower case, and never one token with the marks after them.
+        stems = {w: (core.lower() if core.isascii() else core, w[len(core):]) for w in new if (core := w.rstrip(_MARKS)).isalpha()}
+        letters = [c for c in {c for c, _ in stems.values()} if c not in known]
+        known.update(zip(letters, self._ids_of_letters(letters)))
+        others = [w for w in {*(e for _, e in stems.values()), *(w for w in new if w not in stems)} if w not in known]
+        for word, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             known[word] = np.array(e.ids, "<u4").tobytes()
         for word, (core, end) in stems.items():
             known[word] = known[core] + known[end]
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(set(words))
-            if len(self.known) > 4 * REMEMBERED_WORDS:  # one text of countless words
-                self.known = {"": b""}
-                return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            return b"".join([self.known[w] if w in self.known else self._one(w) for w in words])
+    def _ids_of_letters(self, letters: list[str]) -> list[bytes]:
+        """Ids of words of letters only."""
+        ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
+        upto = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
+        if len(upto) != len(letters) + 1:  # letters that the tokenizer drops or cuts
+            return [self._one(w) for w in letters]
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip(upto, upto[1:])]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; the words that are new in any are learned at once."""
+        cut = [text.replace("\n", " ").split(" ") for text in texts]
+        for start in range(0, len(cut), 64):
+            part = cut[start:start + 64]
+            self._learn(set().union(*part))
+            for k, words in enumerate(part):
+                cut[start + k] = b"".join(map(self.known.__getitem__, words))
+        return cut
 
     def _one(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """One row per piece of at most ``capacity`` ids of each document."""
 
     def step(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if tokenizer not in _encoders:
-            _encoders[tokenizer] = WordEncoder(tokenizer)
-        encoder, end = _encoders[tokenizer], np.array([end_id], "<u4").tobytes()
+        encoder, end = kept(tokenizer, lambda: WordEncoder(tokenizer)), np.array([end_id], "<u4").tobytes()
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for b in batches:
             rows = []
-            for doc_id, text in zip(b["doc_id"].to_pylist(), b["text"]):
-                ids = encoder.encode(text.as_py() or "") + end
+            texts = [text or "" for text in b["text"].to_pylist()]
+            for doc_id, ids in zip(b["doc_id"].to_pylist(), encoder.encode_all(texts)):
+                ids += end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     n = len(part) // 4
@@ -102,7 +112,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
             yield dict(zip(["doc_id", "piece", "start", "length", "ids_crc32", "_task", "_rank"],
                            zip(*rows) if rows else [[]] * 7))
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), step, PIECES)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), step, PIECES, keeps=tokenizer)
 
 
 def configurations(sizes: list[int], counts: list[int], capacity: int) -> list[tuple[np.ndarray, int]]:

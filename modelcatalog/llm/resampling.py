@@ -22,9 +22,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelcatalog.llm.common import map_batches, utf8
+from modelcatalog.llm.common import map_batches, stage, utf8
 from modelcatalog.operators.numbering import dense_index
-from modelcatalog.session import stage
 
 #: Words in UTF-8 with A-Z made small: ASCII digits and letters, and all other characters.
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")

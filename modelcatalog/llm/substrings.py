@@ -21,8 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelcatalog.llm.common import CHUNK, map_batches, powers, shuffle_partitions, utf8
-from modelcatalog.session import stage
+from modelcatalog.llm.common import CHUNK, map_batches, powers, shuffle_partitions, stage, utf8
 
 GRAM = 32
 #: Runs around one anchor that a task compares at once; more are dealt out by the strings themselves.

@@ -16,8 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelcatalog.llm.common import map_batches
-from modelcatalog.session import stage
+from modelcatalog.llm.common import map_batches, stage
 
 TOXIC_FROM = 0.7
 #: Labelled documents to learn from at most; half teach the lexicon, half the score.
