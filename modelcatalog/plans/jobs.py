@@ -10,6 +10,8 @@ jobs read them.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -156,7 +158,7 @@ def ingest_all_runs(spark: SparkSession, folder: str, store_root: str | None = N
 def ingest_first_load(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     store = I.CatalogStore(spark, store_root or scratch_path(spark, "catalog"))
     i = inputs(spark, folder)
-    I.ingest_runs(i, store, upto=I.run_ids(i)[0], judged=replay(spark, folder))
+    I.ingest_runs(i, store, upto=I.run_ids(i)[0])
     return store.read()[REGISTRY]
 
 
@@ -194,6 +196,26 @@ def resume_after_stop(spark: SparkSession, folder: str, stop_at: tuple = ("wrote
     return store.read()[REGISTRY]
 
 
+def stopped_scan_progress(spark: SparkSession, folder: str, minutes: int = 90, store_root: str | None = None) -> DataFrame:
+    """How far the latest run has come when it is stopped ``minutes`` after its start.
+
+    All its files are registered, but those the decoder had not answered by then
+    are still Pending. ``child_rows`` counts what the catalog holds of each file.
+    The last complete version stays what readers see; starting the run again
+    goes on with the pending files.
+    """
+    store = I.CatalogStore(spark, store_root or scratch_path(spark, "catalog"))
+    i, judged = inputs(spark, folder), replay(spark, folder)
+    last = I.run_ids(i)[-1]
+    I.ingest_runs(i, store, upto=last - 1, judged=judged)
+    started = i.scan_runs.where(F.col("run_id") == last).first()["started_at"]
+    I.ingest_runs(i, store, judged=judged, until=started + timedelta(minutes=minutes))
+    catalog = store.in_progress(last)
+    counts = P.child_row_counts(catalog)
+    total = sum((F.col(c) for c in counts.columns if c != "FileId"), F.lit(0))
+    return catalog[REGISTRY].join(counts, "FileId").select("FilePath", "FileId", "FileHash", "Status", total.cast("long").alias("child_rows"))
+
+
 # ---- catalog tables ----------------------------------------------------------
 def catalog_model_tables(spark: SparkSession, folder: str) -> DataFrame:
     return replay(spark, folder).child_rows("ModelTables")

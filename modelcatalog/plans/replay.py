@@ -113,6 +113,19 @@ class Replay:
         rows = attempts(self.discovered, self.decodes, self.rules)
         return stage(rows, "attempts") if self.staged else rows
 
+    @cached_property
+    def fingerprints(self) -> DataFrame:
+        """(run_id, file_path, fingerprint) of what each decode returned; equal
+        ones load equal child rows."""
+        def total(*cols):
+            return F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))
+
+        content = self.records.groupBy(*DECODE_KEYS).agg(F.concat_ws(
+            ".", F.count(F.lit(1)), total("extract_name", "row_ord", "record"), total("record", "row_ord", "extract_name")).alias("_records"))
+        listed = F.sha2(F.to_json(F.struct("table_names", "metadata_json", "absent_extracts")), 256)
+        both = self.decodes.join(content, DECODE_KEYS, "left").select(*DECODE_KEYS, F.concat_ws("/", listed, "_records").alias("fingerprint"))
+        return stage(both, "fingerprints") if self.staged else both
+
     # ---- registry ---------------------------------------------------------
     @cached_property
     def file_ids(self) -> DataFrame:

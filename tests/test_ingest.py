@@ -4,6 +4,7 @@ closed-form replay."""
 from __future__ import annotations
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def test_rerun_changes_nothing(spark, stored, folder):
     assert stored.last_commit() == before
 
 
-@pytest.mark.parametrize("stop_at", [("registered", 2, None), ("wrote", 6, REGISTRY)])
+@pytest.mark.parametrize("stop_at", [("registered", 2, None), ("settled", 3, None), ("wrote", 6, REGISTRY)])
 def test_resume_after_stop(spark, folder, replayed, stop_at):
     store = I.CatalogStore(spark, scratch_path(spark, "resume"))
 
@@ -73,6 +74,50 @@ def test_resume_after_stop(spark, folder, replayed, stop_at):
         assert bag(cat[t]) == bag(replayed.child_rows(t)), t
 
 
+def test_only_changed_files_are_written(spark, folder, stored, replayed):
+    """A load holds a file only if what was decoded differs from the load before it."""
+    loaded = {r.FileId for r in stored.sources().collect()}
+    assert loaded == {r.FileId for r in replayed.winners.collect()}
+    content = {(r.run_id, r.file_path): r.fingerprint for r in replayed.fingerprints.collect()}
+    ids = {r.file_path: r.FileId for r in replayed.file_ids.collect()}
+    want, before = Counter(), {}
+    for r in replayed.attempts.where("Status = 'Success'").orderBy("run_id").collect():
+        if before.get(r.file_path) != content[r.run_id, r.file_path]:
+            want[r.run_id, ids[r.file_path]] += 1
+            before[r.file_path] = content[r.run_id, r.file_path]
+    got = set()
+    for run_id in I.run_ids(read_inputs(spark, folder)):
+        loads = [r.load for r in stored.settled(stored.open_scan(run_id)).select("load").distinct().collect() if r.load and f"run-{run_id:06d}" in r.load]
+        for t in CHILD_TABLES if loads else []:
+            got |= {(run_id, r.FileId) for r in spark.read.parquet(*[f"{x}/{t}" for x in loads]).select("FileId").distinct().collect()}
+    assert got <= set(want) and len(got) > 0.9 * len(want)  # a model can be empty
+    assert len(want) < replayed.attempts.where("Status = 'Success'").count() / 2
+
+
+def test_stopped_scan_progress(spark, folder, replayed):
+    root = scratch_path(spark, "stopped")
+    got = {r.FilePath: r for r in jobs.stopped_scan_progress(spark, folder, store_root=root).collect()}
+    run = read_inputs(spark, folder).scan_runs.orderBy(F.desc("run_id")).first()
+    ids = {r.file_path: r.FileId for r in replayed.file_ids.collect()}
+    counts = {}
+    for n in (run.run_id - 1, run.run_id):
+        counts[n] = {r.FileId: sum(r[1:]) for r in jobs.P.child_row_counts(jobs.replay(spark, folder, through_run=n).catalog()).collect()}
+    want = {}
+    for a in replayed.attempts.orderBy("run_id").collect():
+        late = a.run_id == run.run_id and a.readable and len(a.FileName) <= 255 and len(a.file_path) <= 1024 \
+            and (a.decoded_at is None or a.decoded_at > run.started_at + timedelta(minutes=90))
+        after = counts[run.run_id - late] if a.run_id == run.run_id else counts[run.run_id - 1]
+        want[a.file_path] = (ids[a.file_path], a.FileHash, "Pending" if late else a.Status, after.get(ids[a.file_path], 0))
+    assert {p: tuple(r)[1:] for p, r in got.items()} == want
+    assert "Pending" in {r.Status for r in got.values()}
+    store = I.CatalogStore(spark, root)
+    assert store.last_commit()[1] == run.run_id - 1
+    settled = store.settled(store.open_scan(run.run_id)).count()
+    I.ingest_runs(read_inputs(spark, folder), store)
+    assert bag(store.read()[REGISTRY]) == bag(replayed.registry)
+    assert 0 < settled < store.settled(store.open_scan(run.run_id)).count() == store.summaries().where(f"run_id = {run.run_id}").first().total
+
+
 def test_next_run_from_stored_catalog(spark, folder):
     reg = jobs.ingest_next_run(spark, folder, run_id=4, store_root=scratch_path(spark, "next"))
     want = Replay(read_inputs(spark, folder).through_run(4)).registry
