@@ -73,20 +73,19 @@ def measure_references(measures: DataFrame) -> DataFrame:
         .select("FileId", "MeasureName", "referenced").distinct()
 
 
-def column_references(expressions: DataFrame) -> DataFrame:
-    """(FileId, TableName, ColumnName) named in expressions as 'T'[C] or T[C]."""
+def column_references(expressions: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """(*keys, TableName, ColumnName) named in expressions as 'T'[C] or T[C]; ``keys``
+    are FileId unless given."""
+    keys = keys or ["FileId"]
     e = expressions.where(F.col("Expression").isNotNull())
-    quoted = e.select("FileId", F.explode(F.regexp_extract_all(
-        F.col("Expression"), F.lit(_QUOTED_COLUMN_REF), 0)).alias("_ref")).select(
-        "FileId",
-        F.replace(F.regexp_extract("_ref", _QUOTED_COLUMN_REF, 1), F.lit("''"), F.lit("'")).alias("TableName"),
-        F.regexp_extract("_ref", _QUOTED_COLUMN_REF, 2).alias("ColumnName"))
-    bare = e.select("FileId", F.explode(F.regexp_extract_all(
-        F.col("Expression"), F.lit(_BARE_COLUMN_REF), 0)).alias("_ref")).select(
-        "FileId",
-        F.regexp_extract("_ref", _BARE_COLUMN_REF, 1).alias("TableName"),
-        F.regexp_extract("_ref", _BARE_COLUMN_REF, 2).alias("ColumnName"))
-    return quoted.unionByName(bare).distinct()
+
+    def found(pattern):
+        refs = e.select(*keys, F.explode(F.regexp_extract_all(F.col("Expression"), F.lit(pattern), 0)).alias("_ref"))
+        return refs.select(*keys, F.regexp_extract("_ref", pattern, 1).alias("TableName"),
+                           F.regexp_extract("_ref", pattern, 2).alias("ColumnName"))
+
+    quoted = found(_QUOTED_COLUMN_REF).withColumn("TableName", F.replace("TableName", F.lit("''"), F.lit("'")))
+    return quoted.unionByName(found(_BARE_COLUMN_REF)).distinct()
 
 
 def unreferenced_columns(columns: DataFrame, measures: DataFrame, calculated: DataFrame) -> DataFrame:

@@ -341,3 +341,31 @@ def folder_rollup(registry: DataFrame, measures: DataFrame, root: DataFrame) ->
     level = F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0)
     return g.select(level.cast("int").alias("grouping_level"), "level1", "level2", "files",
                     "success_files", "measures")
+
+
+def resaved_reports(snapshots: DataFrame) -> DataFrame:
+    """Runs in which a report's file changed but its set of columns did not.
+
+    Each snapshot with a hash and a column list is compared with the path's one
+    before, however many runs lie between. Column order, repeats and types don't
+    matter; names are compared exactly, NULL equal to NULL.
+    """
+    pairs = F.transform(F.filter("columns", lambda c: c.isNotNull()), lambda c: F.to_json(F.struct(c["table_name"], c["column_name"])))
+    kept = snapshots.where(F.col("file_hash").isNotNull() & F.col("columns").isNotNull()) \
+        .select("file_path", "run_id", "file_hash", F.sha2(F.to_json(F.array_sort(F.array_distinct(pairs))), 256).alias("_structure")) \
+        .dropDuplicates(["file_path", "run_id"])
+    path = Window.partitionBy("file_path").orderBy("run_id")
+    before = kept.select("*", F.lag("run_id").over(path).alias("previous_run_id"), F.lag("file_hash").over(path).alias("previous_hash"),
+                         F.lag("_structure").over(path).alias("_before"))
+    return before.where((F.col("file_hash") != F.col("previous_hash")) & (F.col("_structure") == F.col("_before"))) \
+        .select("file_path", "run_id", "previous_run_id", "previous_hash", "file_hash")
+
+
+def expressions_with(catalog: dict[str, DataFrame], term: str) -> DataFrame:
+    """Measures, calculated tables and load queries whose expression contains ``term``, ignoring case."""
+    kinds = [("measure", "DaxMeasures", F.col("TableName"), "MeasureName"), ("calculated_table", "DaxCalculatedTables", F.lit(None), "TableName"),
+             ("power_query", "PowerQueries", F.lit(None), "TableName")]
+    found = reduce(DataFrame.unionByName, [
+        catalog[t].where(F.contains(F.lower("Expression"), F.lower(F.lit(term)))).select(
+            F.lit(kind).alias("kind"), "FileId", owner.cast("string").alias("owner"), F.col(name).alias("name")) for kind, t, owner, name in kinds])
+    return found.join(catalog["PbixFiles"].select("FileId", "FilePath"), "FileId").select("kind", "FileId", "FilePath", "owner", "name")

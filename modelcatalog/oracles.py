@@ -22,6 +22,7 @@ SQL_FILES: dict[str, str] = {
     "duplicate_report_content": "operators/duplicate_content_groups.sql",
     "run_change_counts": "operators/run_change_tallies.sql",
     "rename_candidates": "operators/rename_pairs.sql",
+    "report_version_drift": "operators/resaved_reports.sql",
     "decode_outcomes": "operators/decode_outcome_summary.sql",
     "stream_decode_outcomes": "streaming/decode_outcome_counts.sql",
 }

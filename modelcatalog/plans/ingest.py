@@ -156,8 +156,16 @@ class CatalogStore:
         return out
 
     def create_views(self) -> None:
-        """Make the newest version's tables available to SQL under their names."""
+        """Make the newest version's tables available to SQL under their names.
+
+        Columns that can't be NULL say so, and ``FilePathHash`` is binary, as in
+        the catalog's relational form.
+        """
         for name, table in self.read().items():
+            table = with_catalog_schema(table, name)
+            if name == REGISTRY:
+                key = F.coalesce(F.unhex("FilePathHash"), F.lit(b""))
+                table = table.withColumn("FilePathHash", key)
             table.createOrReplaceTempView(name)
 
     def summaries(self) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from modelcatalog.operators import expressions as X
 from modelcatalog.operators import graphs as G
+from modelcatalog.operators import lineage as L
 from modelcatalog.operators import records as R
 from modelcatalog.operators import reports as P
 from modelcatalog.operators import sketches as K
@@ -25,13 +26,14 @@ from modelcatalog.operators.outcomes import classify_outcomes as _classify
 from modelcatalog.operators.outcomes import decode_outcomes as _decode_outcomes
 from modelcatalog.operators.outcomes import validate_rows as _validate_rows
 from modelcatalog.operators.registry import register_files as _register_files
+from modelcatalog.plans import archive as A
 from modelcatalog.plans import ingest as I
 from modelcatalog.plans import publish as U
 from modelcatalog.plans.replay import Replay
 from modelcatalog.schemas import REGISTRY
 from modelcatalog.session import scratch_path
 from modelcatalog.sources import discovery as D
-from modelcatalog.sources.tables import ScanInputs, inputs_version, read_inputs
+from modelcatalog.sources.tables import ScanInputs, inputs_version, read_inputs, read_table
 
 _REPLAYS: dict[tuple[str, str, int | None], tuple[tuple, Replay]] = {}
 
@@ -273,6 +275,19 @@ def delete_requested_files(spark: SparkSession, folder: str, out_root: str | Non
                               out_root or scratch_path(spark, "after-removals"), last_run(spark, folder))
 
 
+def describe_catalog_tables(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Store the catalog, offer its tables to SQL by name and describe their columns."""
+    store = I.CatalogStore(spark, store_root or scratch_path(spark, "described"))
+    I.seed_store(store, _catalog(spark, folder), last_run(spark, folder))
+    store.create_views()
+    return U.describe_tables(spark)
+
+
+def rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild seven typed tables from the archived extracts and compare them with the stored ones."""
+    return A.rebuild_from_archive(_catalog(spark, folder))
+
+
 # ---- reports -------------------------------------------------------------------------
 def report_table_summary(spark: SparkSession, folder: str) -> DataFrame:
     return P.report_table_summary(replay(spark, folder).child_rows("ModelTables"))
@@ -371,6 +386,14 @@ def find_catalog_objects(spark: SparkSession, folder: str, term: str = "amount")
     return P.find_catalog_objects(_catalog(spark, folder), term)
 
 
+def catalog_search_by_expression(spark: SparkSession, folder: str, term: str = "SALES") -> DataFrame:
+    return P.expressions_with(_catalog(spark, folder), term)
+
+
+def report_version_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return P.resaved_reports(read_table(spark, folder, "model_snapshots"))
+
+
 def folder_rollup(spark: SparkSession, folder: str) -> DataFrame:
     r = replay(spark, folder)
     runs = r.inputs.scan_runs
@@ -421,6 +444,18 @@ def measure_dependency_depth(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("FileId", F.col("node").alias("MeasureName"), "depth", "in_cycle")
 
 
+def measure_column_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    r = replay(spark, folder)
+    return L.measure_column_lineage(r.child_rows("DaxMeasures"), r.child_rows("ModelColumns"))
+
+
+def source_impact(spark: SparkSession, folder: str,
+                  connectors: tuple[str, ...] = ("Sql.Database", "File.Contents", "Web.Contents", "SharePoint.Files")) -> DataFrame:
+    r = replay(spark, folder)
+    return L.source_impact(r.child_rows("PowerQueries"), r.child_rows("MParameters"), r.child_rows("DaxCalculatedTables"),
+                           r.child_rows("DaxMeasures"), list(connectors))
+
+
 def relationship_components(spark: SparkSession, folder: str) -> DataFrame:
     r = replay(spark, folder)
     tables = r.child_rows("ModelTables")

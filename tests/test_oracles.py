@@ -12,7 +12,7 @@ from modelcatalog.oracles import oracle_queries
 from modelcatalog.plans import jobs
 from modelcatalog.streaming import jobs as stream_jobs
 
-TABLES = ["scan_runs", "file_listings", "decoded_models", "extract_records"]
+TABLES = ["scan_runs", "file_listings", "decoded_models", "extract_records", "model_snapshots"]
 
 
 def job(name):
