@@ -141,6 +141,13 @@ class CatalogStore:
         sources = self.spark.read.schema(SOURCE_SCHEMA).parquet(f"{base}/{SOURCES}")
         return {REGISTRY: registry} | self._children(sources, row["loads"])
 
+    def registry(self) -> DataFrame:
+        """The newest version's registry alone."""
+        row = self._newest()
+        if row is None:
+            return self.spark.createDataFrame([], CATALOG_SCHEMAS[REGISTRY])
+        return self.spark.read.schema(CATALOG_SCHEMAS[REGISTRY]).parquet(f"{row['location']}/{REGISTRY}")
+
     def _children(self, sources: DataFrame, loads: list[str]) -> dict[str, DataFrame]:
         """The child rows of each file from the load that ``sources`` names for it."""
         wanted = sources.select("FileId", F.substring_index("load", "/", -1).alias("_load"))
@@ -200,8 +207,7 @@ class CatalogStore:
             return self.spark.createDataFrame([], SOURCE_SCHEMA)
         if row["loads"] is not None:
             return self.spark.read.schema(SOURCE_SCHEMA).parquet(f"{row['location']}/{SOURCES}")
-        registry = self.spark.read.schema(CATALOG_SCHEMAS[REGISTRY]).parquet(f"{row['location']}/{REGISTRY}")
-        return registry.select("FileId", F.lit(row["location"]).alias("load"), F.lit(None).cast("string").alias("fingerprint"))
+        return self.registry().select("FileId", F.lit(row["location"]).alias("load"), F.lit(None).cast("string").alias("fingerprint"))
 
     def open_scan(self, run_id: int) -> str | None:
         """Where a run keeps its progress, once its files are registered."""
@@ -211,9 +217,10 @@ class CatalogStore:
     def register(self, run_id: int, discovered: DataFrame) -> str:
         """Store the registry with the run's discovered files as Pending."""
         scan = self._path(f"run-{run_id:06d}-{uuid.uuid4().hex[:12]}")
-        pending = register_files(self.read()[REGISTRY], discovered, self.last_file_id())
+        given = self.last_file_id()
+        pending = register_files(self.registry(), discovered, given)
         with_catalog_schema(pending, REGISTRY).write.mode("errorifexists").parquet(f"{scan}/registered")
-        top = max(self.last_file_id(), largest_file_id(self.registered(scan)))
+        top = max(given, largest_file_id(self.registered(scan)))
         self._append(SCANS, (run_id, scan, top), SCAN_SCHEMA)
         return scan
 
@@ -244,7 +251,7 @@ class CatalogStore:
         base = f"{scan}/version-{uuid.uuid4().hex[:12]}"
         sources.write.mode("errorifexists").parquet(f"{base}/{SOURCES}")
         if keep_transitions:
-            run_transitions(self.read()[REGISTRY], settled, run_id).write.mode("errorifexists").parquet(f"{base}/{TRANSITIONS}")
+            run_transitions(self.registry(), settled, run_id).write.mode("errorifexists").parquet(f"{base}/{TRANSITIONS}")
         write_tables({REGISTRY: registry}, [REGISTRY], base, lambda t: stop_hook(("wrote", run_id, t)) if stop_hook else None)
         tally = settled.agg(F.count_if(F.col("Status") == "Success").alias("success"), F.count(F.lit(1)).alias("total")).first()
         version = last[0] + 1 if last else 1
