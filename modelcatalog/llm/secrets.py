@@ -66,8 +66,10 @@ def steps(word: Column) -> Column:
         return F.when(code.between(65, 90), code - 65).when(code.between(97, 122), code - 71) \
             .when(code.between(48, 57), code + 4).otherwise(CLASSES - 1)
 
-    return F.transform(F.sequence(F.lit(1), F.length(word) - 1),
-                       lambda i: of(F.substring(word, i, F.lit(1))) * CLASSES + of(F.substring(word, i + 1, F.lit(1))))
+    # The string is bound and taken apart once, so the work grows with its length only.
+    codes = F.transform(F.array(word), lambda w: F.transform(F.split(w, ""), of))
+    return F.flatten(F.transform(codes, lambda c: F.zip_with(
+        F.slice(c, F.lit(1), F.size(c) - 1), F.slice(c, F.lit(2), F.size(c) - 1), lambda a, b: a * CLASSES + b)))
 
 
 def transition_ratios(samples: DataFrame) -> list[float]:

@@ -197,5 +197,7 @@ def test_models_tell_random_strings(spark):
     parts = ["".join(rng.choice(list("aeiou")) if k % 2 else rng.choice(list("bdlmnrst")) for k in range(6)) for _ in range(90)]
     rows += [(i, " ".join("_".join(rng.choice(parts, 4)) for _ in range(20))) for i in range(60, 120)]
     rows += [(i, f"see {token()} there") for i in range(200, 240)]
+    rows += [(300, "image " + "".join(rng.choice(signs, 1_000_000)) + " end")]  # an unbroken run, as of embedded files
     found = {r.doc_id: len(r.random) for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert sum(found[i] for i in range(200, 240)) >= 38 and not any(found[i] for i in range(60, 120))
+    assert found[300] == 1
