@@ -137,9 +137,13 @@ def features(text: str, lexicon: Lexicon) -> list[float]:
     """What the lexicon finds in a text: abusive, quoted and misspelled terms by weight."""
     words = text.lower().split()
     found = {w: hit for w in set(words) if (hit := lexicon.find(w.strip(TRIM)))[0]}
+    abusive = set()
+    for i, w in enumerate(words):
+        if w in found and w not in abusive and not quoted(words, i):
+            abusive.add(w)
     direct = loose = cited = most = 0.0
     for word, (weight, right, _) in found.items():
-        if all(quoted(words, i) for i, w in enumerate(words) if w == word):
+        if word not in abusive:
             cited += weight
         elif not right:
             loose += weight
