@@ -101,14 +101,14 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         "_key", F.when(F.col("embedding").isNotNull(), F.sha2(F.to_json(F.struct("embedding")), 256))), "vectors")
     distinct = rows.where("_key is not null").groupBy("_key", F.size("embedding").alias("dims")).agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("n"), F.first("embedding").alias("embedding"))
-    distinct = stage(distinct, "distinct")
+    distinct = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct")
     blocks = max(1, -(-distinct.count() // BLOCK))
 
     def work(table: pa.Table) -> pa.Table:
         a = table["a"][0].as_py()
         x = np.array(table["embedding"].combine_chunks().values).reshape(table.num_rows, -1)
         first = np.array(table["block"]) == a
-        ids, n = np.array(table["vec_id"]), np.array(table["n"])
+        ids, n = np.array(table["node"]), np.array(table["n"])
         if first.all():
             if a != table["b"][0].as_py():  # the other block is empty
                 return out.empty_table()
@@ -122,18 +122,19 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         hit = links > 0
         return pa.table([ids[hit], links[hit], ids[label[hit]]], schema=out)
 
-    out = pa.schema([("vec_id", pa.int64()), ("links", pa.int64()), ("tied_to", pa.int64())])
+    out = pa.schema([("node", pa.int64()), ("links", pa.int64()), ("tied_to", pa.int64())])
     block = F.pmod(F.xxhash64("_key"), F.lit(blocks)).cast("int")
     tiles = distinct.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))) \
         .select("dims", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"),
-                "block", "vec_id", "n", "embedding")
-    found = stage(tiles.groupBy("dims", "a", "b").applyInArrow(work, "vec_id long, links long, tied_to long"), "links")
-    links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    groups = components(found.select(F.col("vec_id").alias("src"), F.col("tied_to").alias("dst")))
-    classes = distinct.select("_key", "vec_id", "n").join(links, "vec_id", "left") \
-        .join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left") \
-        .select("_key", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"),
-                F.coalesce("component", "vec_id").alias("component_id"))
+                "block", "node", "n", "embedding")
+    found = stage(tiles.groupBy("dims", "a", "b").applyInArrow(work, "node long, links long, tied_to long"), "links")
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    groups = components(found.select(F.col("node").alias("src"), F.col("tied_to").alias("dst")))
+    tied = distinct.select("_key", "node", "vec_id", "n").join(links, "node", "left").join(groups, "node", "left") \
+        .withColumn("component", F.coalesce("component", "node"))
+    lowest = tied.groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    classes = tied.join(lowest, "component") \
+        .select("_key", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), "component_id")
     return rows.select("vec_id", "_key").join(classes, "_key", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),

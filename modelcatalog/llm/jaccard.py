@@ -53,14 +53,14 @@ def set_rows(docs: DataFrame, size: int) -> DataFrame:
             times = np.diff(np.append(first, len(every))).astype(np.int64)
             often = signed(every[first[times > 1].astype(np.int64)])
             k = len(often)
-            yield {"doc_id": b["doc_id"].to_pylist() + [None] * k,
+            yield {"doc_id": b["doc_id"].to_pylist() + [None] * k, "text_id": b["text_id"].to_pylist() + [None] * k,
                    "n": [len(s) for s in sets] + [0] * k, "class": names + [0] * k,
                    "counts": [c.tobytes() for c in counts] + [None] * k,
                    **{f"b{i}": [*bits[:, i], *[0] * k] for i in range(4)},
                    "shingle": [None] * len(sets) + often.tolist(), "times": [0] * len(sets) + times[times > 1].tolist()}
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), step,
-                       "doc_id long, n long, class long, counts binary, b0 long, b1 long, b2 long, b3 long, shingle long, times long")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_id")), step,
+                       "doc_id long, text_id long, n long, class long, counts binary, b0 long, b1 long, b2 long, b3 long, shingle long, times long")
 
 
 def prefixes(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
@@ -180,17 +180,11 @@ def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, p
     return stage(map_batches(full, step, "src long, dst long"), "links")
 
 
-def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose sets of ``size``-word shingles overlap by ``percent`` or more.
-
-    Needs ``doc_id`` and ``text``; other columns are ignored. Words are runs of
-    characters other than ASCII white space, A-Z in small letters. A text with
-    fewer words is one shingle; one without words, or null, links with nothing.
-    Rows that repeat an id count as documents of their own. An empty table
-    gives an empty result.
+def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """A row per document with its group's smallest doc_id and first row.
 
-    Returns doc_id, n_shingles and component_id, the smallest doc_id that links
-    lead to.
+    Columns: doc_id, text_id, n, component_id and first, the (doc_id, text_id)
+    that stands for the group; the last two are null for documents without words.
     """
     rows = stage(set_rows(docs, size), "sets")
     frequent = rows.where("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times")) \
@@ -198,9 +192,10 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     by_rank = np.array(frequent["shingle"], dtype=np.int64).view(np.uint64)
     info = rows.where("shingle is null").drop("shingle", "times")  # unused columns aren't read
     classes = stage(info.where("n > 0").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("counts").alias("counts"),
+        F.min("doc_id").alias("doc_id"),
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_id"))).alias("first"), F.first("n").alias("n"), F.first("counts").alias("counts"),
         *[F.first(f"b{i}").alias(f"b{i}") for i in range(4)]), "classes")
-    shared = shared_only(prefixes(docs, by_rank, size, percent)).join(classes.drop("n", "counts"), "class")
+    shared = shared_only(prefixes(docs, by_rank, size, percent)).join(classes.drop("n", "counts", "first"), "class")
     shared = stage(shared, "shared")
 
     mixed = Window.partitionBy("shingle").orderBy(F.xxhash64("class", "shingle"), "class").rowsBetween(-NEIGHBOURS, -1)
@@ -221,20 +216,36 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
                     & (F.col("a.group") != F.col("b.group")) & possible("a", "b", percent)) \
         .select(F.col("a.class").alias("src"), F.col("b.class").alias("dst"))
     links = first.unionByName(verified(across, docs, classes, size, percent))
-    tied = classes.select("class", "doc_id").join(components(links).withColumnRenamed("node", "class"), "class", "left") \
+    tied = classes.select("class", "doc_id", "first").join(components(links).withColumnRenamed("node", "class"), "class", "left") \
         .withColumn("component", F.coalesce("component", "class"))
-    lowest = tied.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = tied.join(lowest, "component").select("class", "component_id")
-    return info.join(named, "class", "left").select(
+    lowest = tied.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min("first").alias("first"))
+    named = tied.select("class", "component").join(lowest, "component").select("class", "component_id", "first")
+    return info.join(named, "class", "left").select("doc_id", "text_id", "n", "component_id", "first")
+
+
+def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose sets of ``size``-word shingles overlap by ``percent`` or more.
+
+    Needs ``doc_id`` and ``text``; other columns are ignored. Words are runs of
+    characters other than ASCII white space, A-Z in small letters. A text with
+    fewer words is one shingle; one without words, or null, links with nothing.
+    Rows that repeat an id count as documents of their own. An empty table
+    gives an empty result.
+
+    Returns doc_id, n_shingles and component_id, the smallest doc_id that links
+    lead to.
+    """
+    return similar_groups(docs, size, percent).select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those that a similar one with a smaller doc_id stands for.
 
-    All columns stay, and so do rows without id or words. Of rows that repeat
-    both id and text one stays.
+    All columns stay, and so do rows without id or words. Rows that repeat an id
+    are judged each by its own text; of those that repeat both one stays.
     """
-    groups = join_similar(docs, size, percent)
-    gone = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    gone = similar_groups(docs, size, percent).where(F.struct("doc_id", "text_id") != F.col("first")) \
+        .select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text")).where("_id is not null").distinct()
+    same = (docs["doc_id"].cast("long") == gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_text"])
+    return docs.join(gone, same, "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)

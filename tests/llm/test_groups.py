@@ -45,6 +45,13 @@ def test_one_of_each_group_stays(docs, texts):
     assert {64, 65, 66, 67} <= ids and not {68, 71, 72} & ids
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_text(spark):
+    copied, unique = "a b c d e f g h", "one text that no other row has at all"
+    rows = [(1, copied), (2, copied), (2, unique), (3, unique + " but one word"), (None, copied), (4, None), (4, "z")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == set(rows) - {(2, copied)}
+
+
 @pytest.mark.parametrize("length", [200, 40])
 def test_repeated_passages(docs, texts, length):
     raw = {i: (t or "").encode() for i, t in texts.items()}
@@ -86,6 +93,12 @@ def test_similar_embeddings(spark, monkeypatch):
     assert got == {i: (sum(i in e for e in links), lowest[i], lowest[i] == i) for i in range(len(vectors))}
 
 
+def test_different_vectors_under_one_id_stay_apart(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (1, [0.0, 1.0, 0.0]), (2, [1.0, 0.01, 0.0]), (3, [0.0, 1.0, 0.01]), (0, [0.0, 1.0, 0.02])]
+    got = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(0, 2, 0), (1, 1, 1), (1, 2, 0), (2, 1, 1), (3, 2, 0)]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert join_similar(none).count() == remove_repeated(none).count() == keep_one_of_each(none).count() == 0
