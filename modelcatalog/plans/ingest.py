@@ -40,7 +40,7 @@ SCAN_SCHEMA = "run_id long, location string, last_file_id long"
 #: Files of a run whose outcome is known, with the load that holds their child rows.
 SETTLED = "_settled"
 SETTLED_SCHEMA = ("FilePath string, FileId int, Status string, ErrorMessage string, finished_at timestamp_ntz, "
-                  "load string, fingerprint string")
+                  "load string, fingerprint string, skipped boolean")
 #: Which load each file's child rows come from, and what they were made of.
 SOURCES = "_sources"
 SOURCE_SCHEMA = "FileId int, load string, fingerprint string"
@@ -232,6 +232,33 @@ class CatalogStore:
             return self.spark.read.schema(SETTLED_SCHEMA).parquet(f"{scan}/{SETTLED}")
         return self.spark.createDataFrame([], SETTLED_SCHEMA)
 
+    def all_settled(self) -> DataFrame:
+        """(run_id, *settled columns) of every run registered here."""
+        scans = [r.location for r in self._log(SCANS, SCAN_SCHEMA).select("location").collect()]
+        paths = [f"{s}/{SETTLED}" for s in scans if path_exists(self.spark, f"{s}/{SETTLED}")]
+        if not paths:
+            return self.spark.createDataFrame([], f"run_id long, {SETTLED_SCHEMA}")
+        rows = self.spark.read.schema(SETTLED_SCHEMA).parquet(*paths)
+        run = F.regexp_extract(F.col("_metadata.file_path"), r"/run-(\d+)-[^/]+/[^/]+/[^/]+$", 1).cast("long")
+        return rows.select(run.alias("run_id"), "*")
+
+    def skip_unchanged(self, scan: str, discovered: DataFrame) -> DataFrame:
+        """Settle the run's files that are loaded and have the content they were loaded with.
+
+        Their Status and child rows stay. Returns (run_id, file_path) of the
+        others that are still pending: those to decode.
+        """
+        done = self.settled(scan).select("FilePath")
+        pending = self.registered(scan).join(done, "FilePath", "left_anti").select("FilePath", "FileId", "FileHash")
+        loaded = self.registry().where("Status = 'Success'").select("FileId", "FileHash").join(self.sources(), "FileId")
+        files = discovered.select("run_id", F.col("file_path").alias("FilePath"), "finished_at")
+        same = stage(pending.join(files, "FilePath").join(loaded, ["FileId", "FileHash"]).select(
+            "FilePath", "FileId", F.lit("Success").alias("Status"), F.lit(None).cast("string").alias("ErrorMessage"),
+            "finished_at", "load", "fingerprint", F.lit(True).alias("skipped")), "unchanged")
+        same.write.mode("append").parquet(f"{scan}/{SETTLED}")
+        return stage(pending.join(same, "FilePath", "left_anti").join(files, "FilePath")
+                     .select("run_id", F.col("FilePath").alias("file_path")), "to-decode")
+
     def _after(self, scan: str) -> tuple[DataFrame, DataFrame]:
         """Registry and sources with the settled files of a run."""
         settled = self.settled(scan)
@@ -309,7 +336,8 @@ def settle(store: CatalogStore, scan: str, judged: Replay, run_id: int, until: d
 
 def ingest_runs(inputs: ScanInputs, store: CatalogStore, upto: int | None = None,
                 stop_hook=None, keep_transitions: bool = False,
-                judged: Replay | None = None, until: datetime | None = None) -> CatalogStore:
+                judged: Replay | None = None, until: datetime | None = None,
+                changed_only: bool = False) -> CatalogStore:
     """Apply every scan run not yet committed in ``store``, in run order (up
     to ``upto``), publishing one complete version per run.
 
@@ -321,6 +349,9 @@ def ingest_runs(inputs: ScanInputs, store: CatalogStore, upto: int | None = None
 
     With ``until``, the first of these runs stops at that time: its files are
     registered and those decoded by then settled, but no version is published.
+
+    With ``changed_only``, files that are loaded and still have the same bytes
+    are not decoded; what the catalog holds of them stays.
     """
     last = store.last_commit()
     done = last[1] if last else 0
@@ -336,7 +367,10 @@ def ingest_runs(inputs: ScanInputs, store: CatalogStore, upto: int | None = None
             scan = store.register(run_id, judged.discovered.where(F.col("run_id") == run_id))
             if stop_hook:
                 stop_hook(("registered", run_id, None))
-        settle(store, scan, judged, run_id, until, stop_hook)
+        found = judged
+        if changed_only:
+            found = judged.restricted(store.skip_unchanged(scan, judged.discovered.where(F.col("run_id") == run_id)))
+        settle(store, scan, found, run_id, until, stop_hook)
         if until is not None:
             break
         store.complete(run_id, scan, stop_hook, keep_transitions)

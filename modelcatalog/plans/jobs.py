@@ -29,6 +29,7 @@ from modelcatalog.operators.registry import register_files as _register_files
 from modelcatalog.plans import archive as A
 from modelcatalog.plans import ingest as I
 from modelcatalog.plans import publish as U
+from modelcatalog.plans.changes import ChangeFeed
 from modelcatalog.plans.replay import Replay
 from modelcatalog.schemas import REGISTRY
 from modelcatalog.session import scratch_path
@@ -157,6 +158,20 @@ def ingest_all_runs(spark: SparkSession, folder: str, store_root: str | None = N
     return store.read()[REGISTRY]
 
 
+def ingest_changed_files(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Apply all runs, but decode only reports that are new, changed or not loaded yet.
+
+    Per run and file: whether it was skipped, its Status after the run, and the
+    run whose decode its catalog rows come from.
+    """
+    store = I.CatalogStore(spark, store_root or scratch_path(spark, "catalog"))
+    I.ingest_runs(inputs(spark, folder), store, changed_only=True)
+    so_far = Window.partitionBy("FilePath").orderBy("run_id")
+    skipped = F.coalesce("skipped", F.lit(False))
+    loaded = F.max(F.when((F.col("Status") == "Success") & ~skipped, F.col("run_id"))).over(so_far)
+    return store.all_settled().select("run_id", "FilePath", skipped.alias("skipped"), "Status", loaded.alias("loaded_run_id"))
+
+
 def ingest_first_load(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     store = I.CatalogStore(spark, store_root or scratch_path(spark, "catalog"))
     i = inputs(spark, folder)
@@ -265,6 +280,13 @@ def publish_catalog_parquet(spark: SparkSession, folder: str, out_root: str | No
                              last_run(spark, folder))
 
 
+def publish_catalog_changes(spark: SparkSession, folder: str, feed_root: str | None = None) -> DataFrame:
+    """Publish the rows that each run adds to and removes from the catalog, and count them by run, table and file."""
+    feed = ChangeFeed(spark, feed_root or scratch_path(spark, "changes"))
+    feed.publish(replay(spark, folder))
+    return feed.counts()
+
+
 def export_catalog_jdbc(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
     return U.export_jdbc(_catalog(spark, folder), url or U.EMBEDDED_DERBY_URL)
 

@@ -18,6 +18,7 @@ form, used to apply one new run to a stored catalog, lives in
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -126,6 +127,17 @@ class Replay:
         both = self.decodes.join(content, DECODE_KEYS, "left").select(*DECODE_KEYS, F.concat_ws("/", listed, "_records").alias("fingerprint"))
         return stage(both, "fingerprints") if self.staged else both
 
+    def restricted(self, files: DataFrame) -> "Replay":
+        """The replay of some discovered files (run_id, file_path) alone; nothing
+        that the decoder returned for others is judged."""
+        def keep(df):
+            return df.join(files.select(*DECODE_KEYS), DECODE_KEYS, "left_semi")
+
+        some = Replay(replace(self.inputs, decoded_models=keep(self.inputs.decoded_models),
+                              extract_records=keep(self.inputs.extract_records)), self.staged)
+        some.discovered = keep(self.discovered)
+        return some
+
     # ---- registry ---------------------------------------------------------
     @cached_property
     def file_ids(self) -> DataFrame:
@@ -159,11 +171,12 @@ class Replay:
         return stage(won, "winners") if self.staged else won
 
     # ---- child tables -----------------------------------------------------
-    def child_rows(self, table: str, winners: DataFrame | None = None) -> DataFrame:
+    def child_rows(self, table: str, winners: DataFrame | None = None, *also: str) -> DataFrame:
         """Final rows of a child table: each file's last successful load.
 
         ``winners`` (run_id, file_path, FileId) names the decode that supplies
-        each file's rows; by default each file's last successful run here.
+        each file's rows; by default each file's last successful run here. The
+        rows carry its columns ``also``.
         """
         winners = self.winners if winners is None else winners
         if table == "ModelTables":
@@ -175,9 +188,9 @@ class Replay:
                 winners.select(*DECODE_KEYS), DECODE_KEYS, "left_semi"))
         else:
             rows = self.normalized[N.TABLE_EXTRACT[table]]
-        j = rows.join(winners.select(*DECODE_KEYS, "FileId"), DECODE_KEYS)
+        j = rows.join(winners.select(*DECODE_KEYS, "FileId", *also), DECODE_KEYS)
         idc = CATALOG_SCHEMAS[table].fields[0].name
-        return conform(j.withColumn(idc, child_id()), table)
+        return conform(j.withColumn(idc, child_id()), table, *also)
 
     def catalog(self) -> dict[str, DataFrame]:
         out = {REGISTRY: self.registry}
@@ -229,11 +242,11 @@ class Replay:
             F.lag("run_id").over(w).alias("previous_run"))
 
 
-def registry_row(j: DataFrame) -> DataFrame:
-    """Registry columns from an attempt row joined with its FileId."""
+def registry_row(j: DataFrame, *also: str) -> DataFrame:
+    """Registry columns (and those named) from an attempt row joined with its FileId."""
     return j.select(
         "FileId", "FileName", F.col("file_path").alias("FilePath"),
         path_key(F.col("file_path")).alias("FilePathHash"),
         "FileSizeBytes", "FileHash",
         F.col("started_at").alias("ScanStartedAt"), F.col("finished_at").alias("ScanFinishedAt"),
-        "Status", "ErrorMessage")
+        "Status", "ErrorMessage", *also)

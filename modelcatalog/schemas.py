@@ -104,10 +104,10 @@ def required_columns(table: str) -> list[str]:
             if not f.nullable and f.name not in assigned]
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
-    """Select and cast ``df`` to the table's columns, in order."""
+def conform(df: DataFrame, table: str, *also: str) -> DataFrame:
+    """Select and cast ``df`` to the table's columns, in order, then those named."""
     schema = CATALOG_SCHEMAS[table]
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields], *also)
 
 
 def with_catalog_schema(df: DataFrame, table: str) -> DataFrame:

@@ -77,7 +77,7 @@ def stage(df: DataFrame, name: str = "stage", partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)  # an empty result may have no file to tell it
 
 
 def fix(df: DataFrame) -> DataFrame:
