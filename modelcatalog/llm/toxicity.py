@@ -21,8 +21,6 @@ from modelcatalog.llm.common import map_batches, stage
 TOXIC_FROM = 0.7
 #: Labelled documents to learn from at most; half teach the lexicon, half the score.
 LABELLED = 20_000
-#: Terms the lexicon keeps at most, the most telling first.
-TERMS = 500
 #: Shortest and longest beginning of a word that can be a term, and shortest word that may be misspelled.
 STEMS, MISSPELLED = range(4, 9), 5
 END = "$"
@@ -40,7 +38,7 @@ def spelled(words: list[str]) -> list[str]:
 def terms(text: str) -> set[str]:
     """The distinct words of a text, each closed by ``END``, and their beginnings."""
     words = set(spelled(text.lower().split()))
-    return {w[:n] for w in words for n in STEMS if len(w) >= n} | {w + END for w in words if len(w) >= STEMS[0]}
+    return {w[:n] for w in words for n in STEMS if len(w) >= n} | {w + END for w in words if w}
 
 
 NOTHING = (0.0, False, "")
@@ -150,7 +148,7 @@ def features(text: str, lexicon: Lexicon) -> list[float]:
         else:
             direct += weight
             most = max(most, weight)
-    return [min(direct, 40) / 10, most / 5, min(loose, 40) / 10, min(cited, 40) / 10, direct / (20 + len(set(words)))]
+    return [direct / 10, most / 5, loose / 10, cited / 10, direct / (20 + len(set(words)))]
 
 
 def choose_terms(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
@@ -167,7 +165,7 @@ def choose_terms(counts: list[tuple[str, int, int]], toxic: int, clean: int) ->
     for _, _, _, term, odds, t in sorted(rated, reverse=True):
         covered = any(term.startswith(c) and chosen[c] >= odds - 0.7 or c.startswith(term) and t < 1.2 * support[c]
                       for c in chosen)
-        if not covered and len(chosen) < TERMS:
+        if not covered:
             chosen[term], support[term] = odds, t
     return chosen
 
