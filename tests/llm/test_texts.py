@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from modelcatalog.llm import fingerprints, warc
 from modelcatalog.llm.mixing import mix, repeat_to_mix
 from modelcatalog.llm.packing import pack, plan_sequences
-from modelcatalog.llm.quality import keep_good, rank_quality
+from modelcatalog.llm.quality import document_features, features, keep_good, preference_pairs, rank_quality
 from modelcatalog.llm.secrets import KINDS, find_secrets, redact, secret_spans
 from modelcatalog.llm.toxicity import Lexicon, score_toxicity
 
@@ -201,3 +201,17 @@ def test_models_tell_random_strings(spark):
     found = {r.doc_id: len(r.random) for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert sum(found[i] for i in range(200, 240)) >= 38 and not any(found[i] for i in range(60, 120))
     assert found[300] == 1
+
+
+def test_quality_learns_from_every_label(spark):
+    """Two kinds of good texts, one of them rare: its few labels count however many others there are."""
+    rows = [(i, "rare # sign" if i % 5000 == 0 else "plain good text" if i % 2 else "bad text; " * 2, int(i % 2 or i % 5000 == 0)) for i in range(30_000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    known = document_features(df).join(df.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    good = sum(r[2] for r in rows)
+    pairs = preference_pairs(known, good, len(rows) - good)
+    assert pairs.count() == max(good, len(rows) - good)
+    hash_sign = int(features(b"#").argmax())
+    assert pairs.where(F.col("difference")[hash_sign] > 0).count() == 6
+    got = rank_quality(df, df, F.lit(False)).select("doc_id", "predicted").join(df, "doc_id")
+    assert got.where("predicted != quality").count() == 0
