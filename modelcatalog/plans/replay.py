@@ -31,7 +31,7 @@ from modelcatalog.operators.outcomes import attempts, violations
 from modelcatalog.functions.values import parse_fields
 from modelcatalog.operators.records import RECORD_KEYS, distinct_records
 from modelcatalog.schemas import CATALOG_SCHEMAS, CHILD_TABLES, REGISTRY, conform
-from modelcatalog.session import stage
+from modelcatalog.session import small_methods, stage
 from modelcatalog.sources.discovery import discovered_files
 from modelcatalog.sources.tables import ScanInputs
 
@@ -85,7 +85,10 @@ class Replay:
     def normalized_all(self) -> DataFrame:
         """Every record normalised once and staged, folders per extract."""
         rows = N.normalize_records(self.parsed)
-        return stage(rows, "normalized", partition_by=["extract_name"]) if self.staged else rows
+        if not self.staged:
+            return rows
+        with small_methods(rows.sparkSession):
+            return stage(rows, "normalized", partition_by=["extract_name"])
 
     @cached_property
     def normalized(self) -> dict[str, DataFrame]:

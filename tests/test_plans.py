@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from modelcatalog.plans import jobs
+from modelcatalog.plans import jobs, replay
 from modelcatalog.schemas import ALL_TABLES
+from modelcatalog.sources.tables import ScanInputs
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas|PythonUDF")
 
@@ -38,3 +40,17 @@ def test_listing_scan_reads_only_needed_columns(spark, folder):
     plan = plan_of(jobs.discover_files(spark, folder))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
     assert schemas and all("content" not in s for s in schemas)
+
+
+def some_records(spark, n: int):
+    """Records made up for the test, each one twice."""
+    rows = [(1, "/a.pbix", "schema", i % n, '{"Table": "T", "Column": "C"}') for i in range(2 * n)]
+    return spark.createDataFrame(rows, "run_id long, file_path string, extract_name string, row_ord long, record string")
+
+
+def test_records_are_normalised_by_small_methods(spark, monkeypatch):
+    key, seen = "spark.sql.codegen.wholeStage", {}
+    monkeypatch.setattr(replay, "stage", lambda df, name, **_: seen.update({name: spark.conf.get(key)}) or df)
+    rows = replay.Replay(ScanInputs(None, None, None, some_records(spark, 5))).normalized_all
+    assert seen == {"records": "true", "normalized": "false"} and spark.conf.get(key) == "true"
+    assert [r.schema.TableName for r in rows.collect()] == ["T"] * 5
