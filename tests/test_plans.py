@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from modelcatalog.operators import records
 from modelcatalog.plans import jobs, replay
 from modelcatalog.schemas import ALL_TABLES
 from modelcatalog.sources.tables import ScanInputs
@@ -54,3 +55,9 @@ def test_records_are_normalised_by_small_methods(spark, monkeypatch):
     rows = replay.Replay(ScanInputs(None, None, None, some_records(spark, 5))).normalized_all
     assert seen == {"records": "true", "normalized": "false"} and spark.conf.get(key) == "true"
     assert [r.schema.TableName for r in rows.collect()] == ["T"] * 5
+
+
+def test_more_records_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(records, "TASK_RECORDS", 100)
+    kept = records.distinct_records(some_records(spark, 1000))
+    assert kept.count() == 1000 and kept.rdd.getNumPartitions() == 20
