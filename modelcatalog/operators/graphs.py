@@ -45,6 +45,27 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         delta = new
 
 
+def peel(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Remove edges to nodes without outgoing ones until only ways into cycles are left.
+
+    Returns the edges left, and (FileId, node, depth) of the nodes whose edges
+    are all gone: the round that took the last one is the number of edges on the
+    longest path from the node.
+    """
+    left = fix(edges)
+    size, depth, done = left.count(), 0, left.select("FileId", F.col("src").alias("node"), F.lit(0).alias("depth")).limit(0)
+    while size:
+        starts = left.select("FileId", "src").distinct()
+        kept = fix(left.join(starts.withColumnRenamed("src", "dst"), ["FileId", "dst"], "left_semi").select("FileId", "src", "dst"))
+        before, size, depth = size, kept.count(), depth + 1
+        if size == before:
+            break
+        ended = starts.join(kept, ["FileId", "src"], "left_anti")
+        done = done.unionByName(fix(ended.select("FileId", F.col("src").alias("node"), F.lit(depth).alias("depth"))))
+        left = kept
+    return left, done
+
+
 def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(FileId, node, depth, in_cycle) over a directed graph.
 
@@ -52,33 +73,16 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     path from the node, 0 without outgoing edges, NULL when a cycle is
     reachable from it.
     """
-    nodes = nodes.select("FileId", "node").distinct()
-    e = edges.select("FileId", "src", "dst").distinct()
-    closure = transitive_closure(e)
-    cyclic = closure.where(F.col("src") == F.col("dst")).select("FileId", F.col("src").alias("node")) \
-        .withColumn("in_cycle", F.lit(True))
-    reaches_cycle = closure.join(cyclic.select("FileId", F.col("node").alias("dst")), ["FileId", "dst"]) \
-        .select("FileId", F.col("src").alias("node")).unionByName(cyclic.select("FileId", "node")).distinct() \
-        .withColumn("_doomed", F.lit(True))
-    acyclic_nodes = nodes.join(reaches_cycle, ["FileId", "node"], "left_anti")
-    dag = e.join(acyclic_nodes.select("FileId", F.col("node").alias("src")), ["FileId", "src"], "left_semi")
-    dag = fix(dag)
-    depth = fix(acyclic_nodes.withColumn("depth", F.lit(0)))
-    while True:
-        longer = dag.join(depth.select("FileId", F.col("node").alias("dst"), F.col("depth").alias("_d")),
-                          ["FileId", "dst"]) \
-            .groupBy("FileId", F.col("src").alias("node")).agg((F.max("_d") + 1).alias("_cand"))
-        nxt = depth.join(longer, ["FileId", "node"], "left").select(
-            "FileId", "node", F.greatest("depth", F.coalesce("_cand", F.lit(0))).alias("depth"),
-            (F.coalesce(F.col("_cand"), F.lit(0)) > F.col("depth")).alias("_changed"))
-        nxt = fix(nxt)
-        if nxt.where("_changed").limit(1).count() == 0:
-            depth = nxt.drop("_changed")
-            break
-        depth = nxt.drop("_changed")
-    out = nodes.join(depth, ["FileId", "node"], "left").join(cyclic, ["FileId", "node"], "left")
-    return out.select("FileId", "node", F.col("depth").cast("int"),
-                      F.coalesce(F.col("in_cycle"), F.lit(False)).alias("in_cycle"))
+    into_cycles, depths = peel(edges.select("FileId", "src", "dst").distinct())
+    # Turned round, the same step also removes what only leads to cycles, so pairs are built of little else than these.
+    core, _ = peel(into_cycles.select("FileId", F.col("dst").alias("src"), F.col("src").alias("dst")))
+    cyclic = transitive_closure(core).where(F.col("src") == F.col("dst")).select("FileId", F.col("src").alias("node"), F.lit(True).alias("in_cycle"))
+    endless = into_cycles.select("FileId", F.col("src").alias("node"), F.lit(True).alias("_endless")).distinct()
+    out = nodes.select("FileId", "node").distinct()
+    for found in (depths, endless, cyclic):
+        out = out.join(found, ["FileId", "node"], "left")
+    return out.select("FileId", "node", F.when(F.col("_endless").isNull(), F.coalesce("depth", F.lit(0))).cast("int").alias("depth"),
+                      F.coalesce("in_cycle", F.lit(False)).alias("in_cycle"))
 
 
 def filter_edges(relationships: DataFrame) -> DataFrame:

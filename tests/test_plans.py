@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from modelcatalog.operators import records
+from modelcatalog.operators import graphs, records
 from modelcatalog.plans import jobs, replay
 from modelcatalog.schemas import ALL_TABLES
 from modelcatalog.sources.tables import ScanInputs
@@ -61,3 +61,15 @@ def test_more_records_make_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(records, "TASK_RECORDS", 100)
     kept = records.distinct_records(some_records(spark, 1000))
     assert kept.count() == 1000 and kept.rdd.getNumPartitions() == 20
+
+
+def test_depth_builds_pairs_of_cycles_only(spark, monkeypatch):
+    """A chain into a cycle of three, from which another chain leads out, and a chain by itself."""
+    chains = [(1, f"{name}{i}", f"{name}{i + 1}") for name in "abc" for i in range(9)]
+    edges = spark.createDataFrame([*chains, (1, "a9", "x"), (1, "x", "y"), (1, "y", "z"), (1, "z", "x"), (1, "z", "b0")], "FileId int, src string, dst string")
+    nodes = edges.select("FileId", F.explode(F.array("src", "dst")).alias("node"))
+    paired, closure = [], graphs.transitive_closure
+    monkeypatch.setattr(graphs, "transitive_closure", lambda e: paired.append(e.count()) or closure(e))
+    got = {r.node: (r.depth, r.in_cycle) for r in graphs.longest_paths(nodes, edges).collect()}
+    assert paired == [3]
+    assert got == {f"{n}{i}": (None if n == "a" else 9 - i, False) for n in "abc" for i in range(10)} | dict.fromkeys("xyz", (None, True))
