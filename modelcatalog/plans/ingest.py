@@ -327,7 +327,7 @@ def settle(store: CatalogStore, scan: str, judged: Replay, run_id: int, until: d
         F.when(F.col("Status") == "Success", load).alias("load"), "fingerprint"), "ended")
     changed = ended.where(F.col("load") == base).select("run_id", F.col("FilePath").alias("file_path"), "FileId")
     if not changed.isEmpty():
-        write_tables({t: judged.child_rows(t, changed) for t in CHILD_TABLES}, CHILD_TABLES, base,
+        write_tables({t: judged.child_rows(t, changed, run_id=run_id) for t in CHILD_TABLES}, CHILD_TABLES, base,
                      lambda t: stop_hook(("wrote", run_id, t)) if stop_hook else None)
     ended.drop("run_id").write.mode("append").parquet(f"{scan}/{SETTLED}")
     if stop_hook:

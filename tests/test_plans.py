@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelcatalog.operators import graphs, records
-from modelcatalog.plans import jobs, replay
-from modelcatalog.schemas import ALL_TABLES
+from modelcatalog.plans import ingest, jobs, replay
+from modelcatalog.schemas import ALL_TABLES, CHILD_TABLES
 from modelcatalog.sources.tables import ScanInputs
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas|PythonUDF")
@@ -63,6 +63,13 @@ def test_more_records_make_more_tasks(spark, monkeypatch):
     assert kept.count() == 1000 and kept.rdd.getNumPartitions() == 20
 
 
+def test_a_run_joins_its_own_records_only(spark, folder, monkeypatch, tmp_path):
+    plans, write = {}, ingest.write_tables
+    monkeypatch.setattr(ingest, "write_tables", lambda tables, *rest: plans.update({t: plan_of(df) for t, df in tables.items()}) or write(tables, *rest))
+    ingest.ingest_runs(jobs.inputs(spark, folder), ingest.CatalogStore(spark, str(tmp_path)), upto=1, judged=jobs.replay(spark, folder))
+    assert [t for t in CHILD_TABLES if not re.search(r"run_id#\d+L? = 1\)", plans[t])] == []
+
+
 def test_depth_builds_pairs_of_cycles_only(spark, monkeypatch):
     """A chain into a cycle of three, from which another chain leads out, and a chain by itself."""
     chains = [(1, f"{name}{i}", f"{name}{i + 1}") for name in "abc" for i in range(9)]
