@@ -63,6 +63,14 @@ def test_more_records_make_more_tasks(spark, monkeypatch):
     assert kept.count() == 1000 and kept.rdd.getNumPartitions() == 20
 
 
+def test_copies_are_found_in_order_of_extract(spark):
+    """So that no task sorts its records again to write them in folders per extract."""
+    rows = some_records(spark, 50).withColumn("file_path", F.concat(F.lit("/"), F.col("row_ord") % 5)) \
+        .withColumn("extract_name", F.explode(F.array(*map(F.lit, ["schema", "metadata", "statistics"]))))
+    tasks = records.distinct_records(rows).rdd.map(lambda r: r.extract_name).glom().collect()
+    assert sum(map(len, tasks)) == 150 and all(t == sorted(t) for t in tasks)
+
+
 def test_a_run_joins_its_own_records_only(spark, folder, monkeypatch, tmp_path):
     plans, write = {}, ingest.write_tables
     monkeypatch.setattr(ingest, "write_tables", lambda tables, *rest: plans.update({t: plan_of(df) for t, df in tables.items()}) or write(tables, *rest))
