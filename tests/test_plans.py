@@ -71,6 +71,11 @@ def test_copies_are_found_in_order_of_extract(spark):
     assert sum(map(len, tasks)) == 150 and all(t == sorted(t) for t in tasks)
 
 
+def test_neighbouring_records_stay_together(spark):
+    tasks = records.distinct_records(some_records(spark, 10_000)).rdd.map(lambda r: r.row_ord // records.CHUNK).glom().collect()
+    assert sum(map(len, tasks)) == 10_000 and sorted(c for t in tasks for c in set(t)) == [0, 1, 2]
+
+
 def test_a_run_joins_its_own_records_only(spark, folder, monkeypatch, tmp_path):
     plans, write = {}, ingest.write_tables
     monkeypatch.setattr(ingest, "write_tables", lambda tables, *rest: plans.update({t: plan_of(df) for t, df in tables.items()}) or write(tables, *rest))
